@@ -132,11 +132,14 @@ def check_prefix(df: DataFrame, column: str, prefix: str, carry: Sequence[str])
 def check_recency(silver: DataFrame, gold: DataFrame, eligible: Column) -> DataFrame:
     """One row when gold's latest month is behind silver's latest eligible month.
 
-    Both sides are one-row global aggregates; comparing NULL gives no row.
+    Each side is a global aggregate fetched as one scalar; a NULL on
+    either side gives no row.
     """
-    s = silver.where(eligible).agg(year_month(F.max("data_pedido")).alias("silver_ano_mes"))
-    g = gold.agg(F.max("ano_mes").alias("gold_ano_mes"))
-    return s.crossJoin(g).where(F.col("gold_ano_mes") < F.col("silver_ano_mes"))
+    silver_month = silver.where(eligible).agg(year_month(F.max("data_pedido"))).first()[0]
+    gold_month = gold.agg(F.max("ano_mes")).first()[0]
+    behind = silver_month is not None and gold_month is not None and gold_month < silver_month
+    rows = [(silver_month, gold_month)] if behind else []
+    return silver.sparkSession.createDataFrame(rows, "silver_ano_mes string, gold_ano_mes string")
 
 
 def check_grains_covered(silver: DataFrame, gold: DataFrame, eligible: Column, watermark: str | None,

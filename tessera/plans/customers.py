@@ -103,3 +103,21 @@ def external_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return register_external(spark, "ext_clientes_cadastro", source_path(data_dir, CUSTOMERS),
                              EXTERNAL_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state what the privacy jobs return.
+
+MASK_STATIC_SQL = """
+SELECT cliente_id, _extracted_at, '***.***.***-' || right(cpf, 2) AS cpf FROM clientes_cadastro
+"""
+
+MASK_BY_ROLE_SQL = """
+SELECT cliente_id, _extracted_at, regexp_replace(cpf, '[0-9]', '*', 'g') AS cpf FROM clientes_cadastro
+"""
+
+STAGE_CUSTOMERS_SQL = """
+SELECT cliente_id, nome, '***.***.***-' || right(cpf, 2) AS cpf, email, data_cadastro, _extracted_at,
+       TIMESTAMPTZ '2026-07-01 06:00:00+00' AS _ingested_at
+FROM clientes_cadastro
+"""

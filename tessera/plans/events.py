@@ -163,3 +163,43 @@ def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     unkeyed = f"{work}/silver/events_without_id"
     landing.run_to_end(dedup.start_dedup(parsed, table, unkeyed, f"{work}/checkpoints/dedup"))
     return dedup.read_dedup(spark, table, unkeyed)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state what the log jobs return.
+
+_POSITIONS = """
+SELECT split_part(path, '/', 1) AS topic,
+       CAST(regexp_extract(path, '/partition_([0-9]+)/', 1) AS INTEGER) AS log_partition,
+       CAST(regexp_extract(path, '/([0-9]+)\\.json$', 1) AS BIGINT) AS log_offset, body
+FROM event_messages
+"""
+
+CONSUMER_LAG_REPORT_SQL = f"""
+WITH pos AS ({_POSITIONS}),
+ends AS (SELECT topic, log_partition, max(log_offset) + 1 AS end_offset FROM pos GROUP BY 1, 2),
+groups AS (SELECT DISTINCT group_id FROM consumer_offsets),
+latest AS (SELECT group_id, topic, log_partition, next_offset FROM (
+  SELECT *, row_number() OVER (PARTITION BY group_id, topic, log_partition
+                               ORDER BY committed_at DESC, next_offset DESC) AS rn FROM consumer_offsets)
+  WHERE rn = 1)
+SELECT g.group_id, e.topic, e.log_partition, e.end_offset,
+       coalesce(l.next_offset, 0) AS committed_offset,
+       greatest(0, e.end_offset - coalesce(l.next_offset, 0)) AS lag
+FROM ends e CROSS JOIN groups g
+LEFT JOIN latest l ON l.group_id = g.group_id AND l.topic = e.topic AND l.log_partition = e.log_partition
+"""
+
+RETENTION_PURGE_SQL = """
+SELECT split_part(path, '/', 1) AS topic,
+       count(*) FILTER (WHERE _file_modified_at < TIMESTAMPTZ '2026-06-30 06:00:00+00') AS removed,
+       count(*) FILTER (WHERE _file_modified_at >= TIMESTAMPTZ '2026-06-30 06:00:00+00') AS kept
+FROM event_messages GROUP BY 1
+"""
+
+OFFSET_RANGE_REPLAY_SQL = f"""
+WITH pos AS ({_POSITIONS})
+SELECT topic, log_partition, log_offset, body FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, log_partition ORDER BY log_offset) AS rn
+  FROM pos WHERE log_offset >= 500) WHERE rn <= 100
+"""

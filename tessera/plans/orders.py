@@ -22,11 +22,15 @@ from tessera.operators.dedup import latest_per_key
 from tessera.operators.incremental import (
     latest_target_month, lookback_filter, month_watermark, month_watermark_filter,
 )
-from tessera.operators.metrics import GOLD_GRAIN, monthly_revenue
+from tessera.operators.merge import upsert
+from tessera.operators.metrics import GOLD_GRAIN, approx_distinct_per_month, monthly_revenue, top_revenue
 from tessera.operators.staging import fill_defaults, stage_orders, surrogate_keys
 from tessera.session import DATA_NOW, FIRST_RUN, new_work_dir, use_utc
-from tessera.sources.files import read_source
+from tessera.sources.files import (
+    file_row_counts, parquet_source_scan, read_source, source_path, write_chunked_parquet,
+)
 from tessera.sources.tables import PartitionedTable
+from tessera.sources.views import publish_view
 
 ORDERS = "pedidos_vendas"
 # Newest row of an order: latest date (NULL last), latest load, then the
@@ -189,3 +193,200 @@ def monthly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_orders(raw_orders(spark, data_dir), DATA_NOW)
+
+
+RAW_PICK_BY_DATE = ["data_pedido", "_loaded_at", "valor_total", "status", "vendedor_id", "canal_venda", "cliente_id"]
+RAW_PICK_BY_LOAD = ["_loaded_at", "data_pedido", "valor_total", "status", "vendedor_id", "canal_venda", "cliente_id"]
+CHUNK_ROWS = 50_000
+
+
+def parquet_source_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw order files read in place with the declared source schema."""
+    use_utc(spark)
+    return parquet_source_scan(spark, source_path(data_dir, ORDERS), schemas.RAW_ORDERS)
+
+
+def layer_view_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish staged orders as the view stg_vendas__pedidos and read it back by name."""
+    publish_view(stage_orders_job(spark, data_dir), "stg_vendas__pedidos")
+    return spark.table("stg_vendas__pedidos")
+
+
+def chunked_parquet_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write raw orders as files of at most 50,000 rows; one row per file written."""
+    location = f"{new_work_dir(spark, 'chunked')}/pedidos_vendas"
+    write_chunked_parquet(raw_orders(spark, data_dir), location, CHUNK_ROWS)
+    return file_row_counts(spark, location, schemas.RAW_ORDERS)
+
+
+def surrogate_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return surrogate_keys(raw_orders(spark, data_dir)).select("pedido_id", "cliente_id", "pedido_sk", "cliente_sk")
+
+
+def fill_defaults_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fill_defaults(raw_orders(spark, data_dir)).select("pedido_id", "_loaded_at", "vendedor_id", "canal_venda")
+
+
+def lookback_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookback_filter(raw_orders(spark, data_dir), "data_pedido", DATA_NOW, SILVER_LOOKBACK_DAYS)
+
+
+def month_watermark_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged orders from the watermark month of the first-run gold table on."""
+    raw = raw_orders(spark, data_dir)
+    first = raw.where(F.col("_loaded_at") < ts_lit(FIRST_RUN))
+    gold = monthly_revenue(silver_rows(stage_orders(first, DATA_NOW), DATA_NOW), DATA_NOW)
+    watermark = month_watermark(latest_target_month(gold), GOLD_WATERMARK_MONTHS)
+    kept = month_watermark_filter(stage_orders(raw, DATA_NOW), "data_pedido", watermark)
+    return kept.withColumn("watermark", F.lit(watermark).cast("string"))
+
+
+def latest_per_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_per_key(raw_orders(spark, data_dir), ["pedido_id"], RAW_PICK_BY_DATE)
+
+
+def top_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_revenue(revenue_gold_build(spark, data_dir))
+
+
+def _split_at_first_run(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    raw = raw_orders(spark, data_dir)
+    before = F.col("_loaded_at") < ts_lit(FIRST_RUN)
+    return raw.where(before), raw.where(~before)
+
+
+def merge_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders loaded after the cut upserted into those loaded before, on pedido_id."""
+    target, source = _split_at_first_run(spark, data_dir)
+    target = latest_per_key(target, ["pedido_id"], RAW_PICK_BY_LOAD)
+    source = latest_per_key(source, ["pedido_id"], RAW_PICK_BY_LOAD)
+    return upsert(target, source, ["pedido_id"])
+
+
+def append_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a source with different columns into a stored target; the stored table gains them."""
+    target, source = _split_at_first_run(spark, data_dir)
+    target = latest_per_key(target, ["pedido_id"], RAW_PICK_BY_DATE).drop("vendedor_id", "canal_venda")
+    source = latest_per_key(source, ["pedido_id"], RAW_PICK_BY_DATE).drop("status")
+    location = f"{new_work_dir(spark, 'schema-merge')}/orders"
+    target.write.mode("errorifexists").parquet(f"{location}/v1")
+    merged = upsert(spark.read.parquet(f"{location}/v1"), source, ["pedido_id"])
+    merged.write.mode("errorifexists").parquet(f"{location}/v2")
+    return spark.read.parquet(f"{location}/v2").select(*schemas.RAW_ORDERS.fieldNames())
+
+
+def approx_monthly_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_distinct_per_month(raw_orders(spark, data_dir), "data_pedido", "cliente_id")
+
+
+def silver_gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, gold net revenue and order count against silver after incremental runs."""
+    runs = run_first_then_incremental(spark, data_dir)
+    return reconcile(runs.silver.read(spark), runs.gold.read(spark))
+
+
+def reconcile(silver: DataFrame, gold: DataFrame) -> DataFrame:
+    status = F.col("status")
+    amount = F.coalesce(F.col("valor_total"), F.lit(0).cast(schemas.MONEY))
+    signed = F.when(status.isin("PAGO", "FATURADO"), amount).otherwise(-amount)
+    s = (silver.where(eligible()).where(F.col("data_pedido").isNotNull())
+         .groupBy(year_month("data_pedido").alias("ano_mes"))
+         .agg(F.sum(signed).alias("silver_net"), F.count(F.lit(1)).alias("silver_orders")))
+    g = (gold.where(F.col("ano_mes").isNotNull()).groupBy("ano_mes")
+         .agg(F.sum(F.coalesce("receita_liquida", F.lit(0).cast(schemas.MONEY))).alias("gold_net"),
+              F.sum("qtd_pedidos").alias("gold_orders")))
+    both = s.join(g, on="ano_mes", how="full_outer")
+    money = "decimal(28,2)"
+    s_net = F.coalesce("silver_net", F.lit(0)).cast(money)
+    g_net = F.coalesce("gold_net", F.lit(0)).cast(money)
+    s_n = F.coalesce("silver_orders", F.lit(0)).cast("bigint")
+    g_n = F.coalesce("gold_orders", F.lit(0)).cast("bigint")
+    diff = (g_net - s_net).cast(money)
+    return both.select("ano_mes", s_net.alias("silver_net"), g_net.alias("gold_net"), diff.alias("diff_net"),
+                       s_n.alias("silver_orders"), g_n.alias("gold_orders"),
+                       ((diff == 0) & (s_n == g_n)).alias("matches"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their own
+# names) that state what the jobs above return; tests compare the two.
+
+STAGED_ORDERS_SQL = """
+SELECT pedido_id, cliente_id, data_pedido, CAST(valor_total AS DECIMAL(18,2)) AS valor_total,
+       upper(trim(status, ' ')) AS status, vendedor_id, canal_venda, _loaded_at,
+       TIMESTAMPTZ '2026-07-01 06:00:00+00' AS _ingested_at
+FROM pedidos_vendas
+"""
+
+_SILVER_CTE = f"""
+staged AS ({STAGED_ORDERS_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY pedido_id ORDER BY data_pedido DESC NULLS LAST,
+         _loaded_at DESC, valor_total DESC NULLS LAST, status DESC NULLS LAST,
+         vendedor_id DESC NULLS LAST, canal_venda DESC NULLS LAST, cliente_id DESC NULLS LAST) AS rn
+  FROM staged),
+silver AS (
+  SELECT md5(pedido_id) AS pedido_sk, pedido_id, md5(cliente_id) AS cliente_sk, data_pedido, valor_total,
+         status, coalesce(vendedor_id, 'UNASSIGNED') AS vendedor_id,
+         coalesce(canal_venda, 'DESCONHECIDO') AS canal_venda,
+         TIMESTAMPTZ '2026-07-01 06:00:00+00' AS _dbt_valid_from, CAST(NULL AS TIMESTAMPTZ) AS _dbt_valid_to
+  FROM ranked WHERE rn = 1)
+"""
+
+ORDERS_SILVER_BUILD_SQL = f"WITH {_SILVER_CTE} SELECT * FROM silver"
+
+_GOLD_CTE = f"""{_SILVER_CTE},
+gold AS (
+  SELECT strftime(data_pedido, '%Y-%m') AS ano_mes, canal_venda, cliente_sk,
+         CAST(sum(CASE WHEN status IN ('PAGO', 'FATURADO') THEN valor_total ELSE 0 END) AS DECIMAL(18,2)) AS receita_bruta,
+         CAST(sum(CASE WHEN status IN ('PAGO', 'FATURADO') THEN valor_total ELSE 0 END)
+              - sum(CASE WHEN status = 'CANCELADO' THEN valor_total ELSE 0 END)
+              - sum(CASE WHEN status = 'DEVOLVIDO' THEN valor_total ELSE 0 END) AS DECIMAL(18,2)) AS receita_liquida,
+         CAST(sum(CASE WHEN status = 'CANCELADO' THEN valor_total ELSE 0 END) AS DECIMAL(18,2)) AS cancelamentos,
+         CAST(sum(CASE WHEN status = 'DEVOLVIDO' THEN valor_total ELSE 0 END) AS DECIMAL(18,2)) AS devolucoes,
+         CAST(count(*) AS INTEGER) AS qtd_pedidos,
+         TIMESTAMPTZ '2026-07-01 06:00:00+00' AS _gold_loaded_at
+  FROM silver WHERE status IN ('PAGO', 'FATURADO', 'CANCELADO', 'DEVOLVIDO')
+  GROUP BY 1, 2, 3)
+"""
+
+MONTHLY_REVENUE_SQL = f"WITH {_GOLD_CTE} SELECT * FROM gold"
+
+TOP_REVENUE_SQL = f"""WITH {_GOLD_CTE}
+SELECT CAST(row_number() OVER (ORDER BY receita_liquida DESC NULLS LAST, ano_mes NULLS LAST,
+            canal_venda NULLS LAST, cliente_sk NULLS LAST) AS INTEGER) AS rank,
+       ano_mes, canal_venda, cliente_sk, receita_bruta, receita_liquida, cancelamentos, devolucoes, qtd_pedidos
+FROM gold ORDER BY rank LIMIT 10
+"""
+
+LATEST_PER_KEY_SQL = """
+SELECT pedido_id, cliente_id, data_pedido, valor_total, status, vendedor_id, canal_venda, _loaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY pedido_id ORDER BY data_pedido DESC NULLS LAST,
+             _loaded_at DESC, valor_total DESC NULLS LAST, status DESC NULLS LAST, vendedor_id DESC NULLS LAST,
+             canal_venda DESC NULLS LAST, cliente_id DESC NULLS LAST) AS rn FROM pedidos_vendas)
+WHERE rn = 1
+"""
+
+SURROGATE_KEYS_SQL = "SELECT pedido_id, cliente_id, md5(pedido_id) AS pedido_sk, md5(cliente_id) AS cliente_sk FROM pedidos_vendas"
+
+FILL_DEFAULTS_SQL = """
+SELECT pedido_id, _loaded_at, coalesce(vendedor_id, 'UNASSIGNED') AS vendedor_id,
+       coalesce(canal_venda, 'DESCONHECIDO') AS canal_venda
+FROM pedidos_vendas
+"""
+
+LOOKBACK_FILTER_SQL = "SELECT * FROM pedidos_vendas WHERE data_pedido >= DATE '2026-06-28'"
+
+_PICK_BY_LOAD = """row_number() OVER (PARTITION BY pedido_id ORDER BY _loaded_at DESC, data_pedido DESC NULLS LAST,
+  valor_total DESC NULLS LAST, status DESC NULLS LAST, vendedor_id DESC NULLS LAST, canal_venda DESC NULLS LAST,
+  cliente_id DESC NULLS LAST)"""
+
+MERGE_UPSERT_SQL = f"""
+WITH t AS (SELECT * EXCLUDE (rn) FROM (SELECT *, {_PICK_BY_LOAD} AS rn FROM pedidos_vendas
+           WHERE _loaded_at < TIMESTAMPTZ '2026-06-28 06:00:00+00') WHERE rn = 1),
+     s AS (SELECT * EXCLUDE (rn) FROM (SELECT *, {_PICK_BY_LOAD} AS rn FROM pedidos_vendas
+           WHERE _loaded_at >= TIMESTAMPTZ '2026-06-28 06:00:00+00') WHERE rn = 1)
+SELECT * FROM s
+UNION ALL
+SELECT * FROM t WHERE pedido_id IS NULL OR pedido_id NOT IN (SELECT pedido_id FROM s WHERE pedido_id IS NOT NULL)
+"""

@@ -234,3 +234,36 @@ def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the gold feature table with the product rows and report the count written."""
     rows = replace_table(spark, FEATURE_TABLE, raw_products(spark, data_dir), new_work_dir(spark, "overwrite"))
     return spark.createDataFrame([(FEATURE_TABLE, rows)], "table_name string, rows_written bigint")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state what the product jobs return.
+
+DISTINCT_KEYS_SQL = "SELECT categoria, count(*) AS products FROM produtos GROUP BY 1"
+
+_BUCKET = """CASE WHEN preco_unitario < 50 THEN 'LOW' WHEN preco_unitario < 200 THEN 'MEDIUM'
+                  WHEN preco_unitario < 500 THEN 'HIGH' ELSE 'PREMIUM' END"""
+
+FEATURE_PRICE_BUCKET_SQL = f"SELECT produto_id, {_BUCKET} AS price_bucket FROM produtos"
+
+UDF_PRICE_BUCKET_SQL = f"""
+SELECT produto_id, CASE WHEN preco_unitario IS NULL THEN 'UNKNOWN' ELSE {_BUCKET} END AS bucket FROM produtos
+"""
+
+FEATURE_PRESENCE_FLAG_SQL = """
+SELECT produto_id, CASE WHEN fabricante IS NOT NULL AND trim(fabricante, ' ') <> '' THEN 1 ELSE 0 END AS has_fabricante
+FROM produtos
+"""
+
+FEATURE_NAME_LENGTH_SQL = "SELECT produto_id, CAST(length(nome_produto) AS INTEGER) AS nome_length FROM produtos"
+
+FEATURE_ABOVE_AVERAGE_SQL = """
+SELECT produto_id, CASE WHEN preco_unitario > (SELECT avg(preco_unitario) FROM produtos) THEN 1 ELSE 0 END
+       AS above_avg_price
+FROM produtos
+"""
+
+FEATURE_SKU_SUFFIX_SQL = """
+SELECT produto_id, TRY_CAST(regexp_extract(sku_produto, '([0-9]+)$', 1) AS INTEGER) AS sku_numeric_suffix
+FROM produtos
+"""
