@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import col_
@@ -51,22 +51,23 @@ def _weighted_check(digits: Column, n: int) -> Column:
     return F.pmod(total * F.lit(10), F.lit(11)) % F.lit(10)
 
 
-def cpf_expected_check(c: str | Column) -> Column:
-    """The two check digits implied by the first nine digits, as text.
+def with_cpf_check(df: DataFrame, cpf_col: str, expected: str = "expected_check",
+                   valid: str = "is_valid") -> DataFrame:
+    """Add the expected check digits of a CPF column and whether the stored CPF is valid.
 
     The first digit weighs the nine digits 10 down to 2; the second weighs
-    the nine digits and the first check digit 11 down to 2.  NULL unless the
-    first nine characters (after removing separators) are ASCII digits.
+    the nine digits and the first check digit 11 down to 2.  The expected
+    digits are NULL unless the first nine characters (after removing
+    separators) are ASCII digits; validity needs exactly 11 digits ending
+    in the expected pair, and is NULL for a NULL CPF.  Intermediate values
+    are separate projections, so each is computed once per row.
     """
-    digits = cpf_digits(c)
-    d1 = _weighted_check(digits, 9)
-    d2 = _weighted_check(F.concat(F.substring(digits, 1, 9), d1.cast("string")), 10)
-    ok = F.substring(digits, 1, 9).rlike("^[0-9]{9}$")
-    return F.when(ok, F.concat(d1.cast("string"), d2.cast("string")))
-
-
-def cpf_is_valid(c: str | Column) -> Column:
-    """True iff the CPF has exactly 11 digits and correct check digits; NULL for NULL."""
-    digits = cpf_digits(c)
-    valid = digits.rlike(r"^[0-9]{11}\z") & (F.substring(digits, 10, 2) == cpf_expected_check(c))
-    return F.when(col_(c).isNotNull(), F.coalesce(valid, F.lit(False)))
+    staged = df.withColumn("_cpf_d", cpf_digits(cpf_col))
+    staged = staged.withColumn("_cpf_1", _weighted_check(F.col("_cpf_d"), 9))
+    first9 = F.substring("_cpf_d", 1, 9)
+    staged = staged.withColumn("_cpf_2", _weighted_check(F.concat(first9, F.col("_cpf_1").cast("string")), 10))
+    check = F.when(first9.rlike("^[0-9]{9}$"), F.concat(F.col("_cpf_1").cast("string"), F.col("_cpf_2").cast("string")))
+    staged = staged.withColumn(expected, check)
+    ok = F.col("_cpf_d").rlike(r"^[0-9]{11}\z") & (F.substring("_cpf_d", 10, 2) == F.col(expected))
+    staged = staged.withColumn(valid, F.when(F.col(cpf_col).isNotNull(), F.coalesce(ok, F.lit(False))))
+    return staged.drop("_cpf_d", "_cpf_1", "_cpf_2")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera import schemas
 from tessera.functions.columns import ts_lit
-from tessera.functions.privacy import CPF_MASK_PREFIX, cpf_expected_check, cpf_is_valid, mask_by_role, mask_static
+from tessera.functions.privacy import CPF_MASK_PREFIX, mask_by_role, mask_static, with_cpf_check
 from tessera.operators import quality as q
 from tessera.operators.history import HistoryTable, VersionColumns, extract_runs, snapshot_run
 from tessera.operators.staging import stage_customers
@@ -81,9 +81,7 @@ def mask_by_role_job(spark: SparkSession, data_dir: str, role: str = "ANALYST")
 def cpf_check_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected check digits of each stored CPF and whether it is valid."""
     raw = raw_customers(spark, data_dir)
-    return raw.select("cliente_id", "_extracted_at", "cpf",
-                      cpf_expected_check("cpf").alias("expected_check"),
-                      cpf_is_valid("cpf").alias("is_valid"))
+    return with_cpf_check(raw.select("cliente_id", "_extracted_at", "cpf"), "cpf")
 
 
 def check_masked(spark: SparkSession, data_dir: str) -> DataFrame:
