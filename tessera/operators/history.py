@@ -32,7 +32,7 @@ OPEN_SEGMENT = "open"
 
 @dataclass(frozen=True)
 class VersionColumns:
-    """Names of the version columns (dbt-style names carry a ``dbt_`` prefix)."""
+    """Names of the version columns; ``prefixed`` gives the same names with a prefix."""
 
     scd_id: str = "scd_id"
     updated_at: str = "updated_at"

@@ -1,8 +1,8 @@
 """Order jobs: bronze staging, silver orders and the gold monthly revenue table.
 
-Silver keeps one row per order id and is stored partitioned by order month;
+Silver keeps one row per order id and is stored partitioned by order date;
 an incremental run merges a lookback window of recent orders, rewriting
-only the months those orders (or their previous versions) live in.  Gold
+only the days those orders (or their previous versions) live in.  Gold
 is stored partitioned by ``ano_mes``; an incremental run recomputes the
 months from the watermark on and upserts them on the grain.
 """
@@ -46,7 +46,9 @@ def raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_table(path: str) -> PartitionedTable:
-    return PartitionedTable(path, schemas.SILVER_ORDERS, "pedido_mes", derive=lambda: year_month("data_pedido"))
+    """Silver orders, stored partitioned by order date (a merge rewrites only touched days)."""
+    return PartitionedTable(path, schemas.SILVER_ORDERS, "pedido_dia",
+                            derive=lambda: F.date_format("data_pedido", "yyyy-MM-dd"))
 
 
 def gold_table(path: str) -> PartitionedTable:
@@ -55,7 +57,7 @@ def gold_table(path: str) -> PartitionedTable:
 
 def silver_rows(staged: DataFrame, as_of: datetime) -> DataFrame:
     """Staged orders to silver rows: newest row per order, keys, defaults, run stamp."""
-    latest = latest_per_key(staged, ["pedido_id"], SILVER_PICK)
+    latest = latest_per_key(staged.drop("_ingested_at"), ["pedido_id"], SILVER_PICK)
     rows = fill_defaults(surrogate_keys(latest))
     return rows.select(
         "pedido_sk", "pedido_id", "cliente_sk", "data_pedido", "valor_total", "status",

@@ -88,9 +88,14 @@ class PartitionedTable:
             df = df.withColumn(self.partition_col, self.derive())
         return df
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        # one shuffle by partition value, so each folder gets few files; AQE
+        # splits a skewed value over several tasks and merges small ones
+        return rows.hint("rebalance", self.partition_col)
+
     def overwrite(self, df: DataFrame) -> None:
         """Replace the whole table with ``df`` (the full-refresh path)."""
-        (self._with_partition(df).write.mode("overwrite")
+        (self._clustered(self._with_partition(df)).write.mode("overwrite")
          .partitionBy(self.partition_col).parquet(self.path))
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[str | None]) -> None:
@@ -101,7 +106,7 @@ class PartitionedTable:
         """
         rows = cut_lineage(rows)
         present = {r[0] for r in rows.select(self.partition_col).distinct().collect()}
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (self._clustered(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_col).parquet(self.path))
         data_schema = T.StructType([f for f in self.stored_schema.fields if f.name != self.partition_col])
         spark = rows.sparkSession

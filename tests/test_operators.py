@@ -60,7 +60,7 @@ def test_partitioned_merge_moves_rows_between_months(spark):
     table.overwrite(_silver_rows(spark, base))
     moved = [("k1", "P1", "c", d("2026-06-01"), None, "CANCELADO", "V", "LOJA", ts, None)]
     touched = table.merge(_silver_rows(spark, moved), ["pedido_id"])
-    assert set(touched) == {"2026-05", "2026-06"}
+    assert set(touched) == {"2026-05-31", "2026-06-01"}
     rows = {r.pedido_id: r for r in table.read(spark).collect()}
     assert len(rows) == 2 and rows["P1"].status == "CANCELADO" and str(rows["P1"].data_pedido) == "2026-06-01"
     table.merge(_silver_rows(spark, moved), ["pedido_id"])
