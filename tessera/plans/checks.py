@@ -173,7 +173,7 @@ def failing_check_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.failing_results(results, alerts)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw tables that state what the checks return.
 
 _STAGED = o.STAGED_ORDERS_SQL

@@ -103,7 +103,7 @@ def external_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
                              EXTERNAL_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw tables that state what the privacy jobs return.
 
 MASK_STATIC_SQL = """

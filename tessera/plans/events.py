@@ -165,7 +165,7 @@ def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.read_dedup(spark, table, unkeyed)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw tables that state what the log jobs return.
 
 _POSITIONS = """

@@ -309,7 +309,7 @@ def reconcile(silver: DataFrame, gold: DataFrame) -> DataFrame:
                        ((diff == 0) & (s_n == g_n)).alias("matches"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw tables (registered as views under their own
 # names) that state what the jobs above return; tests compare the two.
 

@@ -236,7 +236,7 @@ def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(FEATURE_TABLE, rows)], "table_name string, rows_written bigint")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw tables that state what the product jobs return.
 
 DISTINCT_KEYS_SQL = "SELECT categoria, count(*) AS products FROM produtos GROUP BY 1"

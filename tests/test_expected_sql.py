@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns exactly what DuckDB computes from the same tables."""
+"""Each query with expected-result SQL returns exactly what DuckDB computes from the same tables."""
 
 import pytest
 
@@ -46,7 +46,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_expected_sql(spark, data_root, folder, name):
     job, sql = CASES[name]
     data_dir = f"{data_root}/{folder}"
     assert_same(job(spark, data_dir), duck(data_dir).execute(sql).df())

@@ -1,4 +1,4 @@
-"""Scalar rules against the reference's test vectors and plain-Python versions."""
+"""Scalar rules against known input and output vectors and plain-Python versions."""
 
 from pyspark.sql import functions as F
 
