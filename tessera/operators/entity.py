@@ -4,10 +4,12 @@ Ids are linked through shared link values (a normalised e-mail, a CPF).
 Instead of emitting every pair of ids that share a value, each value links
 its ids to the smallest of them (a star), so a value shared by a third of
 all ids costs one edge per id.  Connected components are then found by
-min-label propagation with pointer jumping: each round every node takes
-the smallest label among itself and its neighbours, then jumps to its
-label's label.  Labels are checkpointed each round to cut lineage; the
-driver only sees the count of changed labels.
+alternating two steps until the edges no longer change: every node links its
+larger neighbours to the smallest node it knows, then links its smaller
+neighbours and itself to the smallest of them.  This turns each component
+into a star around its smallest node in few rounds, however long its chains.
+Edges are checkpointed each round; the driver only sees their count and a
+checksum.
 """
 
 from __future__ import annotations
@@ -17,8 +19,6 @@ from pyspark.sql import functions as F
 
 from tessera.sources.tables import cut_lineage
 
-MAX_ROUNDS = 60
-
 
 def star_edges(links: DataFrame, node: str = "node", value: str = "value") -> DataFrame:
     """Undirected edges (src, dst) from each node to the smallest node sharing a value."""
@@ -30,26 +30,36 @@ def star_edges(links: DataFrame, node: str = "node", value: str = "value") -> Da
     return forward.unionByName(backward).distinct()
 
 
+def _to_smallest(edges: DataFrame) -> DataFrame:
+    """``edges`` with the smallest ``dst`` of each ``src``.  A much linked node is added up before
+    the shuffle and its edges can be split over tasks in the join."""
+    smallest = edges.groupBy("src").agg(F.min("dst").alias("_smallest"))
+    return edges.join(smallest, on="src")
+
+
+def _state(edges: DataFrame) -> tuple:
+    digest = F.pmod(F.xxhash64("src", "dst"), F.lit(1 << 40))
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(digest.cast("decimal(20,0)"))).first())
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
     """(node, component) where component is the smallest node of the node's component."""
-    labels = cut_lineage(nodes.select(F.col(node).alias("node")).distinct()
-                         .withColumn("label", F.col("node")))
-    edges = cut_lineage(edges)
-    for _ in range(MAX_ROUNDS):
-        offered = (edges.join(labels, edges["dst"] == labels["node"])
-                   .groupBy(edges["src"].alias("node")).agg(F.min("label").alias("_offer")))
-        stepped = (labels.join(offered, on="node", how="left")
-                   .select("node", F.least("label", F.coalesce("_offer", "label")).alias("label")))
-        parent = stepped.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = (stepped.join(parent, stepped["label"] == parent["_p"], "left")
-                  .select("node", F.least("label", F.coalesce("_pl", "label")).alias("label")))
-        jumped = cut_lineage(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), on="node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
+    links = edges.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    links = cut_lineage(links.distinct())
+    before, now = None, _state(links)
+    while now != before:
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        raised = _to_smallest(both).where("dst > src").select(
+            F.col("dst").alias("src"), F.least("src", "_smallest").alias("dst")).distinct()
+        lowered = _to_smallest(raised)
+        links = cut_lineage(
+            lowered.select("src", F.col("_smallest").alias("dst"))
+            .unionByName(lowered.where("dst != _smallest").select(F.col("dst").alias("src"), F.col("_smallest").alias("dst")))
+            .distinct())
+        before, now = now, _state(links)
+    return (nodes.select(F.col(node).alias("node")).distinct()
+            .join(links.withColumnRenamed("src", "node"), on="node", how="left")
+            .select("node", F.coalesce("dst", "node").alias("component")))
 
 
 def resolve_entities(links: DataFrame, node: str, value: str) -> DataFrame:
