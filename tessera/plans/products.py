@@ -9,7 +9,7 @@ from tessera import schemas
 from tessera.functions import features as ft
 from tessera.operators import quality as q
 from tessera.operators.metrics import approx_quantiles, distinct_values, latest_month, price_stats
-from tessera.operators.ordering import percent_rank_global
+from tessera.operators.ordering import percent_rank_global, weighted_rank_before
 from tessera.session import new_work_dir, use_utc
 from tessera.sources.files import read_csv_seed, read_source, write_csv_seed
 from tessera.sources.tables import replace_table
@@ -23,8 +23,6 @@ NORMALIZE_BOUNDS = (50.0, 250.0)
 FLAG_CATEGORY = " Pet Shop "
 # Quantiles reported for the price distribution.
 PRICE_QUANTILES = [0.25, 0.5, 0.75, 0.9, 0.99]
-# Upper bound on one-hot category columns; more distinct values is an error.
-MAX_ONE_HOT = 200
 
 
 def raw_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,29 +55,20 @@ def above_average(stats: _Stats) -> F.Column:
     return F.when(p > F.lit(stats.mean), F.lit(1)).otherwise(F.lit(0))
 
 
-def one_hot_name(category: str) -> str:
-    return "is_" + category.lower().replace(" ", "_").replace("-", "_")
+def one_hot(products: DataFrame, column: str = "categoria") -> DataFrame:
+    """Add the one-hot vector of ``column`` in short form: feature, position and size.
 
-
-def one_hot_columns(products: DataFrame, column: str = "categoria") -> dict[str, F.Column]:
-    """One 0/1 column per feature name of the non-empty categories, in sorted order.
-
-    A column is 1 when the value is one of the categories that produce its
-    name (so variants such as 'Cama Mesa' and 'cama-mesa' share a column
-    instead of one silently replacing the other).  The distinct category
-    list is the one thing collected, and it is capped.
+    ``feature`` names the row's only flag that is 1, ``position`` is its place
+    among all names in code point order and ``size`` their number.  Values that
+    differ only in case, or in a space for a dash, share a feature; NULL and empty
+    values have none.  The list of names stays on the cluster, so it has no limit.
     """
-    values = (products.where(F.col(column).isNotNull() & (F.col(column) != ""))
-              .select(column).distinct().orderBy(column).limit(MAX_ONE_HOT + 1).collect())
-    if len(values) > MAX_ONE_HOT:
-        raise ValueError(f"more than {MAX_ONE_HOT} distinct {column} values; refusing to one-hot encode")
-    by_name: dict[str, list[str]] = {}
-    for (value,) in values:
-        by_name.setdefault(one_hot_name(value), []).append(value)
-    return {
-        name: F.when(F.col(column).isin(members), F.lit(1)).otherwise(F.lit(0))
-        for name, members in sorted(by_name.items())
-    }
+    name = F.concat(F.lit("is_"), F.translate(F.lower(column), " -", "__"))
+    named = products.withColumn("feature", F.when(F.col(column) != "", name))
+    names = named.select("feature").where("feature IS NOT NULL").distinct().withColumn("_one", F.lit(1))
+    places = weighted_rank_before(names, ["feature"], "_one").select("feature", F.col("before").cast("int").alias("position"))
+    size = places.count()
+    return named.join(places, "feature", "left").select(*products.columns, "feature", "position", F.lit(size).alias("size"))
 
 
 def engineer_features(products: DataFrame) -> DataFrame:
@@ -93,8 +82,8 @@ def engineer_features(products: DataFrame) -> DataFrame:
         "nome_length": ft.name_length("nome_produto"),
         "sku_numeric_suffix": ft.sku_suffix("sku_produto"),
     }
-    features.update(one_hot_columns(products))
-    return products.withColumns(features)
+    return one_hot(products.withColumns(features)).withColumnsRenamed(
+        {"feature": "category_feature", "position": "category_position", "size": "category_count"})
 
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +105,11 @@ def feature_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.select("produto_id", min_max_normalized(products, _Stats(products)).alias("price_normalized"))
 
 
+def feature_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-hot vector of each product's category, over all categories."""
+    return one_hot(raw_products(spark, data_dir)).select("produto_id", "feature", "position", "size")
+
+
 def feature_presence_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_products(spark, data_dir).select("produto_id", ft.presence_flag("fabricante").alias("has_fabricante"))
 
