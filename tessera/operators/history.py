@@ -85,11 +85,16 @@ class HistoryTable:
 
 def snapshot_run(history: HistoryTable, extract: DataFrame, check_cols: Sequence[str],
                  run_time: datetime, hard_deletes: bool) -> None:
-    """Apply one extract to the history at ``run_time``."""
+    """Apply one extract to the history at ``run_time``; a run older than the latest changes nothing."""
     spark = extract.sparkSession
     key, vc, values = history.key, history.cols, history.values
     run = ts_lit(run_time)
     segment = closed_segment(run_time)
+    if history.storage.exists(spark):
+        is_open = F.col("segment") == OPEN_SEGMENT
+        later = F.when(is_open, F.col(vc.valid_from) > run).otherwise(F.col("segment") > segment)
+        if history.storage.read_stored(spark).agg(F.max(later)).first()[0]:
+            return
     incoming = latest_per_key_values(extract, key, values)
     empty = spark.createDataFrame([], history.schema)
     stored = history.storage.read_stored(spark, [OPEN_SEGMENT, segment]) if history.storage.exists(spark) else empty

@@ -22,6 +22,15 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     keys = list(keys)
     if set(target.columns) <= set(source.columns):
         kept = target.join(source.select(*keys), on=keys, how="left_anti")
+        # a NULL key matches nothing, but a row that an earlier merge added is not added again
+        keyless = F.lit(False)
+        for key in keys:
+            keyless = keyless | F.col(key).isNull()
+        added = source.where(keyless).select(*[F.col(c).alias(f"_s_{c}") for c in target.columns])
+        same = F.lit(True)
+        for column in target.columns:
+            same = same & F.col(column).eqNullSafe(F.col(f"_s_{column}"))
+        kept = kept.where(~keyless).unionByName(kept.where(keyless).join(added, same, "left_anti"))
         return kept.unionByName(source, allowMissingColumns=True)
     return merge_columns(target, source, keys)
 

@@ -94,12 +94,9 @@ def approx_quantiles(df: DataFrame, column: str, probabilities: list[float],
     globally.
     """
     q = df.agg(F.percentile_approx(F.col(column), probabilities, accuracy).alias("_q"))
-    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probabilities]).alias("percentile"),
-                         F.col("_q").alias("value"))
-    exploded = q.select(F.explode(pairs).alias("_p"))
-    return exploded.select(
-        F.col("_p.percentile").alias("percentile"), F.col("_p.value").cast("double").alias("price")
-    )
+    # without any value there is no array of quantiles, but still a row for each
+    rows = q.select("_q", F.posexplode(F.array(*[F.lit(float(p)) for p in probabilities])).alias("_at", "percentile"))
+    return rows.select("percentile", F.get("_q", F.col("_at")).cast("double").alias("price"))
 
 
 def approx_distinct_per_month(orders: DataFrame, date_col: str, id_col: str,

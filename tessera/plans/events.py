@@ -142,7 +142,7 @@ def hourly_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one batch of landed rows under event_date / event_hour folders; rows per folder."""
     location = f"{new_work_dir(spark, 'hourly')}/bronze/streaming"
     rows = events.landed_rows(parsed_messages(spark, data_dir))
-    (rows.repartition("event_date", "event_hour").write.mode("append")
+    (rows.hint("rebalance", "event_date", "event_hour").write.mode("append")
      .partitionBy("event_date", "event_hour").option("compression", "snappy").parquet(location))
     written = landing.read_landed(spark, location)
     return written.groupBy("event_date", "event_hour").agg(F.count(F.lit(1)).alias("rows"))

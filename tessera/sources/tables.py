@@ -150,7 +150,7 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame, root: str) -> i
     """Publish ``df`` as catalog table ``name``, replacing what it held; returns rows written.
 
     The rows go to a new folder under ``root``; only after the write
-    succeeds is the table pointed at it.  The count is observed during the
+    succeeds does the name stand for them, with their own columns.  The count is observed during the
     write, so the data is read once.
     """
     from pyspark.sql import Observation
@@ -159,11 +159,9 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame, root: str) -> i
     obs = Observation(f"rows_{name}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
     rows = int(obs.get["rows"])
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {name}")
-    else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+    # dropping the entry leaves the old files; only so do columns change with the rows
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
     return rows
 
 

@@ -32,7 +32,7 @@ def test_upsert_replaces_inserts_and_is_idempotent(spark):
     twice = upsert(once, source, ["id"])
     want = sorted([("1", "new"), ("2", "keep"), ("3", "ins"), (None, "t-null"), (None, "s-null")], key=str)
     assert sorted(map(tuple, once.collect()), key=str) == want
-    assert sorted(map(tuple, twice.collect()), key=str) == sorted(want + [(None, "s-null")], key=str)
+    assert sorted(map(tuple, twice.collect()), key=str) == want
 
 
 def test_upsert_with_new_and_missing_columns(spark):
