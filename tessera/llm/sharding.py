@@ -19,7 +19,7 @@ _MOST_JUMPS = 64
 _SLOT_RANGES = 4096
 
 
-def jump_shard(key: Column, shards: int) -> Column:
+def jump_shard(key: Column | str, shards: int) -> Column:
     """The shard, 0 to ``shards`` - 1, of ``key``."""
     if shards < 1:
         raise ValueError("shards must be at least 1")
