@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,6 +128,35 @@ def snapshot_run(history: HistoryTable, extract: DataFrame, check_cols: Sequence
     history.storage.replace_partitions(rows, [OPEN_SEGMENT, segment])
 
 
+def timeline_versions(entries: DataFrame, key: str, values: Sequence[str], extracts: Sequence[datetime],
+                      cols: VersionColumns) -> DataFrame:
+    """Versions from the dated entries of each key, whatever order they arrived in.
+
+    ``entries`` holds ``key``, ``at``, ``ends`` and ``values``, at most one row per key
+    and instant.  An entry with ``ends`` closes the open version; any other opens one
+    if none is open or a value changed.  ``extracts`` are the instants of full
+    extracts, each of which closes the keys that have no entry at that instant.
+    """
+    timeline = Window.partitionBy(key).orderBy("at")
+    content = F.struct("ends", *values)
+    missed = F.array_min(F.filter(F.array(*[ts_lit(t) for t in extracts]).cast("array<timestamp>"), lambda t: t > F.col("at")))
+    rows = entries.withColumns({
+        "_next": F.lead("at").over(timeline),
+        "_same": F.lead(content).over(timeline).eqNullSafe(content),
+        "_missed": missed,
+    })
+    # when the state after this entry stops: at an extract without the key, or at a different next entry
+    rows = rows.withColumn("_until", F.when(F.col("_next").isNull() | (F.col("_missed") < F.col("_next")), F.col("_missed"))
+                           .when(~F.col("_same"), F.col("_next")))
+    starts = F.lag("at").over(timeline).isNull() | F.lag("_until").over(timeline).isNotNull()
+    rows = rows.withColumn("_starts", starts.cast("int")).withColumn("_version", F.sum("_starts").over(timeline))
+    versions = rows.where(~F.col("ends")).groupBy(key, "_version", *values).agg(
+        F.min("at").alias(cols.valid_from), F.max("_until").alias(cols.valid_to))
+    scd_id = F.md5(F.concat_ws("|", key, F.unix_micros(cols.valid_from).cast("string")))
+    return versions.withColumns({cols.scd_id: scd_id, cols.updated_at: F.col(cols.valid_from)}).select(
+        key, *values, *cols.names())
+
+
 def extract_runs(raw: DataFrame, ts_col: str) -> list[tuple]:
     """The extracts of a register: one per calendar date of ``ts_col``, with its run time.
 

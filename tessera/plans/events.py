@@ -52,7 +52,9 @@ def stream_event_time_partitions(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_event_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag every message by the event rules; rejected ones also go to a quarantine table."""
     rows = events.validation(parsed_messages(spark, data_dir))
+    events.rejected_rows(rows).write.parquet(f"{new_work_dir(spark, 'validation')}/quarantine")
     return rows.select("path", "source_out", "reasons", "is_valid")
 
 

@@ -1,5 +1,4 @@
-"""Governance jobs: entity resolution, quality scores, anomaly detection, PII detection,
-and feeding landed events into silver."""
+"""Governance jobs: entity resolution, quality scores, anomaly detection and PII detection."""
 
 from __future__ import annotations
 
@@ -10,12 +9,11 @@ from tessera import schemas
 from tessera.functions.privacy import cpf_digits
 from tessera.operators import quality as q
 from tessera.operators.entity import resolve_entities
-from tessera.operators.staging import UNASSIGNED_SELLER, stage_orders
+from tessera.operators.staging import stage_orders
 from tessera.plans import orders as o
 from tessera.plans.customers import raw_customers
 from tessera.plans.events import parsed_messages
-from tessera.session import DATA_NOW, new_work_dir
-from tessera.streaming.events import payload_columns, validation
+from tessera.session import DATA_NOW
 
 # Quality targets per layer: minimum share for each dimension, and the
 # maximum freshness lag in hours for timeliness.
@@ -120,13 +118,7 @@ def data_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue metrics per channel flagged when far from their own history.
-
-    Each (channel, metric) series is compared with the mean and standard
-    deviation of its earlier months; |z| above the threshold with enough
-    history is an anomaly.  Series are short (one row per month), so the
-    per-series windows stay small whatever the order volume.
-    """
+    """Monthly revenue metrics per channel flagged when far from their own history."""
     gold = o.monthly_revenue_job(spark, data_dir)
     monthly = gold.where(F.col("ano_mes").isNotNull()).groupBy("ano_mes", "canal_venda").agg(
         F.sum("receita_bruta").cast("double").alias("receita_bruta"),
@@ -136,27 +128,41 @@ def revenue_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     long = monthly.select("ano_mes", "canal_venda", F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in metrics])).alias("m")) \
         .select("ano_mes", "canal_venda", "m.metric", "m.value")
+    return flag_anomalies(long)
+
+
+def flag_anomalies(series: DataFrame) -> DataFrame:
+    """Flag the values of (ano_mes, canal_venda, metric, value) that leave their own history.
+
+    Each (channel, metric) series is compared with the mean and standard
+    deviation of its earlier months; with enough history, |z| above the
+    threshold is an anomaly, and so is any change after a constant history.
+    Series are short (one row per month), so the per-series windows stay
+    small whatever the order volume.
+    """
     history = Window.partitionBy("canal_venda", "metric").orderBy("ano_mes").rowsBetween(Window.unboundedPreceding, -1)
-    stats = long.withColumns({
+    stats = series.withColumns({
         "history_months": F.count("value").over(history),
         "history_mean": F.avg("value").over(history),
         "history_std": F.stddev_samp("value").over(history),
     })
     z = F.when(F.col("history_std") > 0, (F.col("value") - F.col("history_mean")) / F.col("history_std"))
-    return stats.withColumn("z_score", z).withColumn(
-        "is_anomaly",
-        F.coalesce((F.col("history_months") >= ANOMALY_MIN_HISTORY) & (F.abs("z_score") > ANOMALY_Z), F.lit(False)))
+    # the mean of equal values can differ from them in its last digits
+    jump = (F.col("history_std") == 0) & (F.abs(F.col("value") - F.col("history_mean")) > 1e-9 * F.abs("history_mean"))
+    far = F.coalesce(F.abs("z_score") > ANOMALY_Z, F.lit(False)) | F.coalesce(jump, F.lit(False))
+    return stats.withColumn("z_score", z).withColumn("is_anomaly", (F.col("history_months") >= ANOMALY_MIN_HISTORY) & far)
 
 
 # Value patterns of personal data.
 CPF_VALUE = r"^[0-9]{3}\.?[0-9]{3}\.?[0-9]{3}-?[0-9]{2}$"
 EMAIL_VALUE = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
 PERSON_NAME_VALUE = r"^\p{L}+(?:[ '\-]+\p{L}+){1,5}$"
-NAME_HINTS = ["nome", "name"]
+# Columns named for a person's name; a product's name (nome_produto) is not one.
+NAME_COLUMN = r"(^|[._])((nome|name)(_completo|_cliente)?|(full|first|last)_name)$"
 PII_SHARE = 0.5
 
 
-def _classify(values: DataFrame) -> DataFrame:
+def classify_columns(values: DataFrame) -> DataFrame:
     """Per (table_name, column_name): shares of CPF-, e-mail- and name-like values, and a class."""
     v = F.trim(F.col("value"))
     agg = values.where(F.col("value").isNotNull()).groupBy("table_name", "column_name").agg(
@@ -165,9 +171,7 @@ def _classify(values: DataFrame) -> DataFrame:
         F.count_if(v.rlike(EMAIL_VALUE)).alias("_email"),
         F.count_if(v.rlike(PERSON_NAME_VALUE)).alias("_name"))
     share = {k: F.col(f"_{k}") / F.col("values") for k in ("cpf", "email", "name")}
-    hinted = F.lit(False)
-    for h in NAME_HINTS:
-        hinted = hinted | F.lower("column_name").contains(h)
+    hinted = F.lower("column_name").rlike(NAME_COLUMN)
     cls = (F.when(share["cpf"] >= PII_SHARE, "cpf").when(share["email"] >= PII_SHARE, "email")
            .when((share["name"] >= PII_SHARE) & hinted, "person_name"))
     return agg.select("table_name", "column_name", "values", share["cpf"].alias("cpf_share"),
@@ -187,41 +191,4 @@ def pii_column_detection(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat(F.lit("events."), F.col("topic")).alias("table_name"),
         F.explode(F.try_variant_get(F.col("_m_payload"), "$", "map<string,string>")).alias("field", "value"))
     payload = fields.select("table_name", F.concat(F.lit("payload."), F.col("field")).alias("column_name"), "value")
-    return _classify(register.unionByName(payload))
-
-
-def landed_events_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order events from the message log merged into silver orders.
-
-    Valid order events are reduced to the latest state of each order (the
-    creation event gives customer, date and amount; the latest event with a
-    status gives the status), mapped to silver's ids and columns, and
-    upserted into a silver table built from the batch source.
-    """
-    events = payload_columns(validation(parsed_messages(spark, data_dir))).where(
-        F.col("is_valid") & (F.col("topic") == "pedidos"))
-    p = F.col("pedido")
-    status = F.upper(F.coalesce(p["status_novo"], p["status"]))
-    facts = events.select(
-        p["pedido_id"].alias("order_no"), F.col("_m_event_time").alias("event_time"),
-        F.when(F.col("event_type") == "PEDIDO_CRIADO", F.struct(
-            p["cliente_id"].alias("cliente_no"), F.to_date("_m_event_time").alias("data_pedido"),
-            p["valor_total"].alias("valor_total"))).alias("created"),
-        F.when(status.isNotNull(), F.struct(F.col("_m_event_time").alias("t"), status.alias("s"))).alias("state"),
-    ).where(F.col("order_no").isNotNull())
-    orders = facts.groupBy("order_no").agg(F.max("created").alias("created"), F.max("state").alias("state"))
-    orders = orders.where(F.col("created").isNotNull())
-    pedido_id = F.concat(F.lit("P"), F.lpad(F.col("order_no").cast("string"), 10, "0"))
-    cliente_id = F.concat(F.lit("C"), F.lpad(F.col("created.cliente_no").cast("string"), 10, "0"))
-    rows = orders.select(
-        F.md5(pedido_id).alias("pedido_sk"), pedido_id.alias("pedido_id"),
-        F.when(F.col("created.cliente_no").isNotNull(), F.md5(cliente_id)).alias("cliente_sk"),
-        F.col("created.data_pedido").alias("data_pedido"),
-        F.col("created.valor_total").cast(schemas.MONEY).alias("valor_total"),
-        F.col("state.s").alias("status"), F.lit(UNASSIGNED_SELLER).alias("vendedor_id"),
-        F.lit("STREAMING").alias("canal_venda"), F.lit(DATA_NOW).cast("timestamp").alias("_dbt_valid_from"),
-        F.lit(None).cast("timestamp").alias("_dbt_valid_to"))
-    table = o.silver_table(f"{new_work_dir(spark, 'events-silver')}/slv_vendas__pedidos")
-    o.build_silver(o.raw_orders(spark, data_dir), table, DATA_NOW)
-    table.merge(rows.to(schemas.SILVER_ORDERS), ["pedido_id"])
-    return table.read(spark)
+    return classify_columns(register.unionByName(payload))

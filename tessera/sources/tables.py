@@ -129,19 +129,22 @@ class PartitionedTable:
         matching key (a row whose date moved leaves its old partition).
         """
         spark = source.sparkSession
+        source = cut_lineage(source.select(*self.schema.fieldNames()))  # several steps below read it
         staged = self._with_partition(source)
         pcol = self.partition_col
         affected = {r[0] for r in staged.select(pcol).distinct().collect()}
         if not self.exists(spark):
             self.overwrite(source)
             return sorted(affected, key=lambda v: (v is None, v))
+        if not affected:
+            return []
         if pcol not in keys:
             holders = (self.read_stored(spark).select(*keys, pcol)
                        .join(staged.select(*keys).distinct(), list(keys), "left_semi")
                        .select(pcol).distinct())
             affected |= {r[0] for r in holders.collect()}
         current = self.read_stored(spark, affected).select(*self.schema.fieldNames())
-        merged = upsert(current, source.select(*self.schema.fieldNames()), keys)
+        merged = upsert(current, source, keys)
         self.replace_partitions(self._with_partition(merged), sorted(affected, key=lambda v: (v is None, v)))
         return sorted(affected, key=lambda v: (v is None, v))
 

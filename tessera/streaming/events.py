@@ -96,6 +96,13 @@ def validation(parsed: DataFrame) -> DataFrame:
     })
 
 
+def rejected_rows(checked: DataFrame) -> DataFrame:
+    """The rejected messages of ``validation`` with their reasons, as a quarantine table keeps them."""
+    return checked.where(~F.col("is_valid")).select(
+        "path", "topic", "partition", "offset", "event_id", "event_type", "reasons",
+        F.current_timestamp().alias("_quarantined_at"))
+
+
 def payload_columns(parsed: DataFrame) -> DataFrame:
     """One typed struct per family; only the row's own family is filled, and only for object payloads."""
     p = F.col("_m_payload")
