@@ -119,16 +119,22 @@ def payload_columns(parsed: DataFrame) -> DataFrame:
 _CPF_STRING = r'("cpf"\s*:\s*")(?:[^"\\]|\\.)*?((?:[^"\\]|\\.){0,2})"'
 _CPF_NUMBER = r'("cpf"\s*:\s*)-?[0-9][0-9.eE+\-]*?([0-9.eE+\-]{0,2})(?=\s*[,}])'
 
+# A CPF held in an array or object, which may hold further ones two levels deep.
+_FLAT = r'"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++'
+_INNER = rf'[\[{{](?:{_FLAT})*+[\]}}]'
+_CPF_NESTED = rf'("cpf"\s*:\s*)[\[{{](?:{_FLAT}|{_INNER})*+[\]}}]'
+
 
 def mask_payload_cpf(payload: Column) -> Column:
     """Replace CPF values inside a JSON payload with the static mask.
 
     The value becomes '***.***.***-' plus its last two characters; a number
-    is masked the same way and becomes text.  Other fields are untouched and
-    a JSON null stays null.
+    is masked the same way and becomes text.  An array or object becomes the bare
+    prefix.  Other fields are untouched and a JSON null stays null.
     """
     masked = F.regexp_replace(payload, _CPF_STRING, "$1" + CPF_MASK_PREFIX + '$2"')
-    return F.regexp_replace(masked, _CPF_NUMBER, '$1"' + CPF_MASK_PREFIX + '$2"')
+    masked = F.regexp_replace(masked, _CPF_NUMBER, '$1"' + CPF_MASK_PREFIX + '$2"')
+    return F.regexp_replace(masked, _CPF_NESTED, '$1"' + CPF_MASK_PREFIX + '"')
 
 
 LANDED_COLUMNS = [

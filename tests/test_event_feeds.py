@@ -11,7 +11,7 @@ from tessera.operators.history import VersionColumns, timeline_versions
 from tessera.plans import event_feeds, governance
 from tessera.plans.orders import silver_table
 from tessera.session import DATA_NOW, new_work_dir
-from tessera.streaming.events import rejected_rows, validation
+from tessera.streaming.events import mask_payload_cpf, rejected_rows, validation
 from tessera.streaming.messages import parse_messages
 
 START = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -109,3 +109,13 @@ def test_product_names_are_not_personal(spark):
     rows = [("t", column, "Ana Maria") for column in ("nome", "payload.nome", "payload.nome_produto")]
     found = governance.classify_columns(spark.createDataFrame(rows, "table_name string, column_name string, value string"))
     assert {r.column_name for r in found.where("is_pii").collect()} == {"nome", "payload.nome"}
+
+
+def test_cpfs_in_arrays_and_objects_are_masked(spark):
+    payloads = [{"cpf": ["12345678901", "98765432100"], "x": [1]}, {"cpf": {"n": ["12345678901"], "t": "a]}"}, "x": [1]},
+                {"d": {"cpf": "12345678901"}, "x": [1]}, {"cpf": None, "x": [1]}, {"cpf": [], "x": ["y" * 50_000]}]
+    rows = spark.createDataFrame([(json.dumps(p),) for p in payloads], "p string")
+    found = [json.loads(r[0]) for r in rows.select(mask_payload_cpf(F.col("p"))).collect()]
+    bare = "***.***.***-"
+    assert [f.get("cpf", f.get("d")) for f in found] == [bare, bare, {"cpf": bare + "01"}, None, bare]
+    assert [f["x"] for f in found] == [p["x"] for p in payloads]
