@@ -101,9 +101,14 @@ def check_late_data_covered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = DATA_NOW) -> DataFrame:
     """Per source table: newest load time, its age in hours and pass / warn / error."""
-    orders = o.raw_orders(spark, data_dir).agg(F.max("_loaded_at").alias("max_loaded_at")) \
+    return load_freshness(o.raw_orders(spark, data_dir), raw_customers(spark, data_dir), as_of)
+
+
+def load_freshness(orders: DataFrame, customers: DataFrame, as_of: datetime) -> DataFrame:
+    """Age and status of the newest load of raw orders and customers."""
+    orders = orders.agg(F.max("_loaded_at").alias("max_loaded_at")) \
         .select(F.lit(o.ORDERS).alias("source"), "max_loaded_at")
-    customers = raw_customers(spark, data_dir).agg(F.max("_extracted_at").alias("max_loaded_at")) \
+    customers = customers.agg(F.max("_extracted_at").alias("max_loaded_at")) \
         .select(F.lit(CUSTOMERS).alias("source"), "max_loaded_at")
     both = orders.unionByName(customers)
     age = q.age_hours(F.col("max_loaded_at"), as_of)
@@ -131,9 +136,8 @@ def file_freshness(spark: SparkSession, data_dir: str, as_of: datetime = DATA_NO
                        q.freshness_status(age, WARN_HOURS, ERROR_HOURS, "OK", "WARN", "ERROR").alias("status"))
 
 
-def gate_passes(freshness: DataFrame) -> bool:
-    """The freshness gate: any ERROR fails it; WARN does not."""
-    return freshness.where(F.col("status") == "ERROR").isEmpty()
+ORDER_CHECKS = [*(f"not_null_{c}" for c in NOT_NULL_ORDER_COLUMNS), "between_valor_total", "no_future_orders",
+                "unique_pedido_id", "accepted_values_status", "relationships_cliente_id"]
 
 
 def order_suite(staged: DataFrame, customers: DataFrame, today) -> DataFrame:

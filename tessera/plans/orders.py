@@ -10,7 +10,7 @@ months from the watermark on and upserts them on the grain.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +29,12 @@ from tessera.session import DATA_NOW, FIRST_RUN, new_work_dir, use_utc
 from tessera.sources.files import (
     file_row_counts, parquet_source_scan, read_source, source_path, write_chunked_parquet,
 )
-from tessera.sources.tables import PartitionedTable
+from tessera.sources.tables import PartitionedTable, PendingWrite
 from tessera.sources.views import publish_view
 
 ORDERS = "pedidos_vendas"
+CORRECTIONS = "pedidos_correcoes"
+CORRECTION_RUN = DATA_NOW + timedelta(days=1)
 # Newest row of an order: latest date (NULL last), latest load, then the
 # greatest value of each remaining column in turn.
 SILVER_PICK = ["data_pedido", "_loaded_at", "valor_total", "status", "vendedor_id", "canal_venda", "cliente_id"]
@@ -71,6 +73,15 @@ def build_silver(raw: DataFrame, table: PartitionedTable, as_of: datetime) -> No
     table.overwrite(silver_rows(stage_orders(raw, as_of), as_of))
 
 
+def next_silver(raw: DataFrame, table: PartitionedTable, as_of: datetime,
+                lookback_days: int = SILVER_LOOKBACK_DAYS) -> PendingWrite:
+    """Silver after this run, not yet written: all of bronze at first, then orders dated inside the lookback."""
+    if not table.exists(raw.sparkSession):
+        return table.prepare_overwrite(silver_rows(stage_orders(raw, as_of), as_of))
+    recent = lookback_filter(raw, "data_pedido", as_of, lookback_days)
+    return table.prepare_merge(silver_rows(stage_orders(recent, as_of), as_of), ["pedido_id"])
+
+
 def merge_silver(raw: DataFrame, table: PartitionedTable, as_of: datetime,
                  lookback_days: int = SILVER_LOOKBACK_DAYS) -> list:
     """Incremental run: orders dated inside the lookback, merged on pedido_id."""
@@ -102,25 +113,55 @@ class GoldRun:
     watermark: str | None = None
 
 
+def keep_checks(run: GoldRun, as_of: datetime) -> None:
+    """Add the check results of a gold run to the table of results beside gold."""
+    run.checks.withColumn("checked_at", ts_lit(as_of)).write.mode("append").parquet(f"{run.table.path}_checks")
+
+
 def build_gold(silver: DataFrame, table: PartitionedTable, as_of: datetime) -> GoldRun:
     """Full refresh: the whole gold table replaced, then checked."""
     table.overwrite(monthly_revenue(silver, as_of))
     return GoldRun(table, gold_checks(table.read(silver.sparkSession)))
 
 
+def gold_watermark(spark: SparkSession, table: PartitionedTable, months: int = GOLD_WATERMARK_MONTHS) -> str | None:
+    """The first month an incremental run recomputes; None if gold is missing or has no month."""
+    return month_watermark(latest_target_month(table.read(spark)), months) if table.exists(spark) else None
+
+
+def next_gold(silver: DataFrame, table: PartitionedTable, as_of: datetime, watermark: str | None) -> PendingWrite:
+    """Gold after this run, not yet written: the months from the watermark on, upserted on the grain.
+
+    Without a watermark it is a full build.
+    """
+    if watermark is None:
+        return table.prepare_overwrite(monthly_revenue(silver, as_of))
+    window = month_watermark_filter(silver, "data_pedido", watermark)
+    return table.prepare_merge(monthly_revenue(window, as_of), GOLD_GRAIN)
+
+
 def merge_gold(silver: DataFrame, table: PartitionedTable, as_of: datetime,
                months: int = GOLD_WATERMARK_MONTHS) -> GoldRun:
-    """Recompute the months from the watermark on and upsert them on the grain.
+    """Recompute the months from the watermark on and upsert them on the grain, then check gold."""
+    spark = silver.sparkSession
+    watermark = gold_watermark(spark, table, months)
+    next_gold(silver, table, as_of, watermark).commit()
+    return GoldRun(table, gold_checks(table.read(spark)), watermark)
+
+
+def refresh_gold_window(silver: DataFrame, table: PartitionedTable, as_of: datetime,
+                        months: int = GOLD_WATERMARK_MONTHS) -> GoldRun:
+    """Replace every gold row of the months from the watermark on.
 
-    An empty or missing gold is a first run (full build).
+    Unlike an upsert this leaves no row of a group whose orders all moved away.
     """
     spark = silver.sparkSession
-    latest = latest_target_month(table.read(spark)) if table.exists(spark) else None
-    if latest is None:
+    watermark = gold_watermark(spark, table, months)
+    if watermark is None:
         return build_gold(silver, table, as_of)
-    watermark = month_watermark(latest, months)
-    window = month_watermark_filter(silver, "data_pedido", watermark)
-    table.merge(monthly_revenue(window, as_of), GOLD_GRAIN)
+    rows = monthly_revenue(month_watermark_filter(silver, "data_pedido", watermark), as_of)
+    stored = table.read_stored(spark).where(F.col("ano_mes") >= watermark).select("ano_mes").distinct()
+    table.replace_partitions(rows, [r.ano_mes for r in stored.collect()])
     return GoldRun(table, gold_checks(table.read(spark)), watermark)
 
 
@@ -175,24 +216,41 @@ def revenue_gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = silver_table(f"{work}/silver/slv_vendas__pedidos")
     gold = gold_table(f"{work}/gold/gld_vendas__receita_mensal")
     build_silver(raw_orders(spark, data_dir), silver, DATA_NOW)
-    run = build_gold(silver.read(spark), gold, DATA_NOW)
-    run.checks.collect()
+    keep_checks(build_gold(silver.read(spark), gold, DATA_NOW), DATA_NOW)
     return gold.read(spark)
 
 
 def revenue_gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after a first build and an incremental run that absorbs late orders."""
     runs = run_first_then_incremental(spark, data_dir)
-    runs.gold_checks.collect()
+    keep_checks(GoldRun(runs.gold, runs.gold_checks), DATA_NOW)
     return runs.gold.read(spark)
 
 
+def gold_full_window_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after the back office's order corrections, without stale rows in the recomputed months."""
+    work = new_work_dir(spark, "corrections")
+    silver = silver_table(f"{work}/silver/slv_vendas__pedidos")
+    gold = gold_table(f"{work}/gold/gld_vendas__receita_mensal")
+    build_silver(raw_orders(spark, data_dir), silver, DATA_NOW)
+    build_gold(silver.read(spark), gold, DATA_NOW)
+    corrected = latest_per_key(read_source(spark, data_dir, CORRECTIONS, schemas.RAW_ORDERS), ["pedido_id"], RAW_PICK_BY_LOAD)
+    silver.merge(silver_rows(stage_orders(corrected, CORRECTION_RUN), CORRECTION_RUN), ["pedido_id"])
+    keep_checks(refresh_gold_window(silver.read(spark), gold, CORRECTION_RUN), CORRECTION_RUN)
+    return gold.read(spark)
+
+
 def monthly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per month, channel and customer over first-run silver."""
     raw = raw_orders(spark, data_dir)
     return monthly_revenue(silver_rows(stage_orders(raw, DATA_NOW), DATA_NOW), DATA_NOW)
 
 
+def latest_revenue_month(silver: DataFrame) -> DataFrame:
+    """One row: the latest month (ano_mes) with revenue orders, which is gold's latest month."""
+    return silver.where(eligible()).agg(F.max(year_month("data_pedido")).alias("ano_mes"))
+
+
 def stage_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_orders(raw_orders(spark, data_dir), DATA_NOW)
 

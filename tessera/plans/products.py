@@ -205,9 +205,9 @@ def seed_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
         [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.PRODUCT_SEED.fields])
 
 
-def product_seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the product seed, test its keys (failing the job on a violation), publish it by name."""
-    seed = seed_dimension(spark, data_dir)
+def publish_seed(seed: DataFrame) -> DataFrame:
+    """Publish the product seed by name; a NULL or repeated key fails the job and publishes nothing."""
+    spark = seed.sparkSession
     rules = [q.RowRule(f"not_null_{c}", F.col(c).isNull()) for c in ("id", "produto_id")]
     keys = [(f"unique_{c}", "error", q.check_unique(seed, c)) for c in ("id", "produto_id")]
     failed = [r for r in q.suite_results(seed, rules, keys).collect() if r.status != "pass"]
@@ -217,6 +217,11 @@ def product_seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(SEED)
 
 
+def product_seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the product seed, test its keys and publish it by name."""
+    return publish_seed(seed_dimension(spark, data_dir))
+
+
 def csv_seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the seed as UTF-8 CSV with a header and load it back with its declared schema."""
     location = f"{new_work_dir(spark, 'seed-csv')}/dim_produto"

@@ -70,14 +70,16 @@ class PartitionedTable:
     def read_stored(self, spark: SparkSession, partitions: Iterable[str | None] | None = None) -> DataFrame:
         df = spark.read.schema(self.stored_schema).parquet(self.path)
         if partitions is not None:
-            values = list(partitions)
-            part = F.col(self.partition_col)
-            cond = part.isin([v for v in values if v is not None])
-            if any(v is None for v in values):
-                cond = cond | part.isNull()
-            df = df.where(cond)
+            df = df.where(self._within(partitions))
         return df
 
+    def _within(self, partitions: Iterable[str | None]) -> Column:
+        """Whether a stored row lies in one of ``partitions``; never NULL."""
+        values = list(partitions)
+        part = F.col(self.partition_col)
+        cond = F.coalesce(part.isin([v for v in values if v is not None]), F.lit(False))
+        return cond | part.isNull() if None in values else cond
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows with its declared data columns."""
         return self.read_stored(spark).select(*self.schema.fieldNames())
@@ -104,7 +106,9 @@ class PartitionedTable:
         Partitions present in ``rows`` are overwritten dynamically; listed
         partitions that receive no rows are overwritten with an empty file.
         """
-        rows = cut_lineage(rows)
+        self._write_partitions(cut_lineage(rows), partitions)
+
+    def _write_partitions(self, rows: DataFrame, partitions: Sequence[str | None]) -> None:
         present = {r[0] for r in rows.select(self.partition_col).distinct().collect()}
         (self._clustered(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_col).parquet(self.path))
@@ -119,8 +123,12 @@ class PartitionedTable:
             (spark.createDataFrame([], data_schema).write.mode("overwrite")
              .parquet(f"{self.path}/{self.partition_col}={folder}"))
 
-    def merge(self, source: DataFrame, keys: Sequence[str]) -> list[str | None]:
-        """Upsert ``source`` by ``keys``; returns the partitions rewritten.
+    def prepare_overwrite(self, df: DataFrame) -> PendingWrite:
+        """The whole table replaced by ``df``, once committed."""
+        return PendingWrite(self, cut_lineage(self._with_partition(df)), [], whole=True)
+
+    def prepare_merge(self, source: DataFrame, keys: Sequence[str]) -> PendingWrite:
+        """An upsert of ``source`` by ``keys``, once committed.
 
         A source row replaces the target row with equal keys (NULL never
         matches) and other source rows are inserted; nothing is deleted.
@@ -133,20 +141,45 @@ class PartitionedTable:
         staged = self._with_partition(source)
         pcol = self.partition_col
         affected = {r[0] for r in staged.select(pcol).distinct().collect()}
-        if not self.exists(spark):
-            self.overwrite(source)
-            return sorted(affected, key=lambda v: (v is None, v))
-        if not affected:
-            return []
-        if pcol not in keys:
-            holders = (self.read_stored(spark).select(*keys, pcol)
-                       .join(staged.select(*keys).distinct(), list(keys), "left_semi")
-                       .select(pcol).distinct())
-            affected |= {r[0] for r in holders.collect()}
-        current = self.read_stored(spark, affected).select(*self.schema.fieldNames())
-        merged = upsert(current, source, keys)
-        self.replace_partitions(self._with_partition(merged), sorted(affected, key=lambda v: (v is None, v)))
-        return sorted(affected, key=lambda v: (v is None, v))
+        if affected and self.exists(spark):
+            if pcol not in keys:
+                holders = (self.read_stored(spark).select(*keys, pcol)
+                           .join(staged.select(*keys).distinct(), list(keys), "left_semi")
+                           .select(pcol).distinct())
+                affected |= {r[0] for r in holders.collect()}
+            current = self.read_stored(spark, affected).select(*self.schema.fieldNames())
+            staged = cut_lineage(self._with_partition(upsert(current, source, keys)))
+        return PendingWrite(self, staged, sorted(affected, key=lambda v: (v is None, v)), whole=not self.exists(spark))
+
+    def merge(self, source: DataFrame, keys: Sequence[str]) -> list[str | None]:
+        """Upsert ``source`` by ``keys`` (see ``prepare_merge``); returns the partitions rewritten."""
+        pending = self.prepare_merge(source, keys)
+        pending.commit()
+        return pending.partitions
+
+
+@dataclass
+class PendingWrite:
+    """Rows stored apart from their table, to be checked before they become part of it."""
+
+    table: PartitionedTable
+    rows: DataFrame
+    partitions: list[str | None]
+    whole: bool = False
+
+    def preview(self) -> DataFrame:
+        """The table's rows as they are after ``commit``."""
+        rows = self.rows
+        if not self.whole:
+            kept = self.table.read_stored(rows.sparkSession).where(~self.table._within(self.partitions))
+            rows = rows.unionByName(kept)
+        return rows.select(*self.table.schema.fieldNames())
+
+    def commit(self) -> None:
+        if self.whole:
+            self.table.overwrite(self.rows)
+        elif self.partitions:
+            self.table._write_partitions(self.rows, self.partitions)
 
 
 def replace_table(spark: SparkSession, name: str, df: DataFrame, root: str) -> int:
