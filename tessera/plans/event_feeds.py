@@ -1,4 +1,4 @@
-"""Feeds of landed events into the silver layer: order states and the customer history."""
+"""Feeds of landed events into the silver layer: order states, the customer history and the product register."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from tessera.operators.staging import fill_defaults, stage_customers
 from tessera.plans import orders as o
 from tessera.plans.customers import CHECK_COLS, HISTORY_VALUES, raw_customers
 from tessera.plans.events import parsed_messages
+from tessera.plans.products import raw_products
 from tessera.session import DATA_NOW, new_work_dir
 from tessera.sources.tables import PartitionedTable, cut_lineage
 from tessera.streaming.events import payload_columns, validation
@@ -23,7 +24,7 @@ def valid_events(parsed: DataFrame, topic: str) -> DataFrame:
     return payload_columns(validation(parsed).where(F.col("is_valid") & (F.col("topic") == topic)))
 
 
-def _register_id(prefix: str, number: Column) -> Column:
+def register_id(prefix: str, number: Column) -> Column:
     """An event's numeric id as the registers write it: a letter and at least 10 digits."""
     return F.when(number.isNotNull(), F.format_string(f"{prefix}%010d", number))
 
@@ -39,10 +40,10 @@ def order_changes(events: DataFrame) -> DataFrame:
         event_type.isin("PEDIDO_ATUALIZADO", "PEDIDO_CANCELADO"), order["status_novo"])))
     at = [F.col("_m_event_time").alias("at"), F.col("path")]
     return events.where(order["pedido_id"] > 0).select(
-        _register_id("P", order["pedido_id"]).alias("pedido_id"),
+        register_id("P", order["pedido_id"]).alias("pedido_id"),
         F.when(status.isNotNull(), F.struct(*at, status.alias("status"))).alias("state"),
         F.when(created, F.struct(
-            *at, F.md5(_register_id("C", order["cliente_id"])).alias("cliente_sk"),
+            *at, F.md5(register_id("C", order["cliente_id"])).alias("cliente_sk"),
             order["valor_total"].try_cast(schemas.MONEY).alias("valor_total"))).alias("created"))
 
 
@@ -74,7 +75,7 @@ def customer_entries(events: DataFrame) -> DataFrame:
     entry = F.struct("path", (F.col("event_type") == "CLIENTE_DESATIVADO").alias("ends"), customer["nome"].alias("nome"),
                      mask_static(customer["cpf"]).alias("cpf"), customer["email"].alias("email"))
     return (events.where(customer["cliente_id"] > 0)
-            .groupBy(_register_id("C", customer["cliente_id"]).alias("cliente_id"), F.col("_m_event_time").alias("at"))
+            .groupBy(register_id("C", customer["cliente_id"]).alias("cliente_id"), F.col("_m_event_time").alias("at"))
             .agg(F.max(entry).alias("entry")).select("cliente_id", "at", "entry.ends", *[f"entry.{c}" for c in CHECK_COLS]))
 
 
@@ -109,3 +110,35 @@ def landed_events_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     waiting = feed_orders(order_changes(valid_events(parsed_messages(spark, data_dir), "pedidos")), table, DATA_NOW)
     waiting.write.parquet(f"{work}/waiting_order_events")
     return table.read(spark)
+
+
+PRODUCT_DETAILS = ["sku_produto", "nome_produto", "categoria", "fabricante", "preco_unitario"]
+
+
+def current_products(register: DataFrame, events: DataFrame) -> DataFrame:
+    """The product register with the latest details, active flag and stock that valid events give.
+
+    Latest is by event time, then path, so neither late nor repeated events change the result.
+    """
+    product, event_type = F.col("produto"), F.col("event_type")
+    at = [F.col("_m_event_time").alias("at"), F.col("path")]
+    is_stock = event_type == "ESTOQUE_ATUALIZADO"
+    latest = events.where(product["produto_id"].isNotNull()).groupBy(product["produto_id"].alias("produto_id")).agg(
+        F.max(F.struct(*at, *[product[c].alias(c) for c in PRODUCT_DETAILS])).alias("event"),
+        F.max(F.when(~is_stock, F.struct(*at, (event_type != "PRODUTO_DESATIVADO").alias("ativo")))).alias("state"),
+        F.max(F.when(is_stock, F.struct(*at, product["quantidade_nova"].alias("estoque")))).alias("stock"))
+    known = register.where(F.col("produto_id").isNotNull()).groupBy("produto_id").agg(
+        F.max(F.struct(*PRODUCT_DETAILS)).alias("stored"))
+    details = [F.when(F.col("event").isNotNull(), F.col(f"event.{c}")).otherwise(F.col(f"stored.{c}")).alias(c)
+               for c in PRODUCT_DETAILS]
+    return known.join(latest, "produto_id", "full_outer").select(
+        "produto_id", *details, F.coalesce("state.ativo", F.lit(True)).alias("ativo"),
+        F.col("stock.estoque").alias("estoque"), F.col("event.at").alias("atualizado_em"))
+
+
+def landed_products_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the silver product table: the register brought up to date by landed events."""
+    path = f"{new_work_dir(spark, 'product-feed')}/slv_produtos"
+    events = valid_events(parsed_messages(spark, data_dir), "produtos")
+    current_products(raw_products(spark, data_dir), events).write.parquet(path)
+    return spark.read.parquet(path)

@@ -158,13 +158,12 @@ def partitioned_landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log and keep the earliest copy of each (topic, event id)."""
     work = new_work_dir(spark, "dedup")
-    log = f"{work}/log"
+    log, copies = f"{work}/log", f"{work}/silver/event_copies"
     landing.write_log_segments(raw_messages(spark, data_dir), log)
     parsed = parse_messages(landing.read_log_stream(spark, log, batch_messages=5000), DATA_NOW)
-    table = dedup.dedup_table(f"{work}/silver/events_dedup")
-    unkeyed = f"{work}/silver/events_without_id"
-    landing.run_to_end(dedup.start_dedup(parsed, table, unkeyed, f"{work}/checkpoints/dedup"))
-    return dedup.read_dedup(spark, table, unkeyed)
+    messages = parsed.select(*dedup.KEPT_COLUMNS, "timestamp")
+    landing.run_to_end([dedup.start_copies(messages, copies, f"{work}/checkpoints/dedup")])
+    return dedup.read_kept(spark, copies, messages.schema).select(*dedup.KEPT_COLUMNS)
 
 
 # ---------------------------------------------------------------- expected-result SQL

@@ -11,9 +11,13 @@ from tessera.operators import quality as q
 from tessera.operators.entity import resolve_entities
 from tessera.operators.staging import stage_orders
 from tessera.plans import orders as o
-from tessera.plans.customers import raw_customers
-from tessera.plans.events import parsed_messages
-from tessera.session import DATA_NOW
+from tessera.plans.customers import CUSTOMERS, raw_customers
+from tessera.plans.event_feeds import register_id
+from tessera.plans.events import MESSAGES, parsed_messages
+from tessera.session import DATA_NOW, new_work_dir, use_utc
+from tessera.sources.files import source_path
+from tessera.sources.tables import cut_lineage
+from tessera.streaming.events import payload_columns
 
 # Quality targets per layer: minimum share for each dimension, and the
 # maximum freshness lag in hours for timeliness.
@@ -90,7 +94,7 @@ def data_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                F.count(F.lit(1))).alias("validity"),
         _ratio(F.count_distinct("pedido_id"), F.count("pedido_id")).alias("uniqueness"),
     )
-    silver = o.silver_rows(staged, DATA_NOW)
+    silver = cut_lineage(o.silver_rows(staged, DATA_NOW))  # silver, gold and their reconciliation all read it
     known_sk = customers.select(F.md5("cliente_id").alias("cliente_sk")).distinct().withColumn("_known", F.lit(True))
     silver_required = ["pedido_id", "cliente_sk", "data_pedido", "valor_total", "status"]
     silver_m = silver.join(known_sk, on="cliente_sk", how="left").agg(
@@ -103,7 +107,7 @@ def data_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     lag = raw.agg(lag_hours.alias("lag")).first()[0]
     silver_m = silver_m.withColumn("timeliness", F.lit(lag))
-    gold = o.monthly_revenue(silver, DATA_NOW)
+    gold = cut_lineage(o.monthly_revenue(silver, DATA_NOW))
     recon = o.reconcile(silver, gold).agg(_ratio(F.count_if("matches"), F.count(F.lit(1))).alias("c")).first()[0]
     grain = F.struct(*o.GOLD_GRAIN)
     gold_m = gold.agg(
@@ -192,3 +196,40 @@ def pii_column_detection(spark: SparkSession, data_dir: str) -> DataFrame:
         F.explode(F.try_variant_get(F.col("_m_payload"), "$", "map<string,string>")).alias("field", "value"))
     payload = fields.select("table_name", F.concat(F.lit("payload."), F.col("field")).alias("column_name"), "value")
     return classify_columns(register.unionByName(payload))
+
+
+SUBJECT = "C0000000007"
+_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def subject_access_export(spark: SparkSession, data_dir: str, subject: str = SUBJECT) -> DataFrame:
+    """Every stored record about one customer, also written as JSON files for the data subject.
+
+    Events count by their payload: its customer number, or without one its order number.
+    Values are unmasked, since they are the subject's own.  Exact repeats appear once.
+    """
+    use_utc(spark)
+
+    def records(rows: DataFrame, table: str, key: str, stored_at: str) -> DataFrame:
+        columns = spark.read.parquet(source_path(data_dir, table)).columns
+        data = F.to_json(F.struct(*columns), {"ignoreNullFields": "false", "timestampFormat": _INSTANT})
+        return rows.select(F.lit(table).alias("source_table"), F.col(key).alias("record_id"),
+                           F.col(stored_at).alias("stored_at"), data.alias("data"))
+
+    def own(table: str) -> DataFrame:
+        return spark.read.parquet(source_path(data_dir, table)).where(F.col("cliente_id") == subject)
+
+    orders = own(o.ORDERS).select("pedido_id").union(own(o.CORRECTIONS).select("pedido_id")).distinct()
+    messages = payload_columns(parsed_messages(spark, data_dir)).withColumns({
+        "_customer": F.coalesce("pedido.cliente_id", "cliente.cliente_id"),
+        "_order": register_id("P", F.col("pedido.pedido_id"))})
+    number = int(subject[1:])
+    by_order = messages.where(F.col("_customer").isNull()).join(orders.select(F.col("pedido_id").alias("_order")), "_order", "left_semi")
+    found = (records(own(CUSTOMERS), CUSTOMERS, "cliente_id", "_extracted_at")
+             .union(records(own(o.ORDERS), o.ORDERS, "pedido_id", "_loaded_at"))
+             .union(records(own(o.CORRECTIONS), o.CORRECTIONS, "pedido_id", "_loaded_at"))
+             .union(records(messages.where(F.col("_customer") == number), MESSAGES, "path", "_file_modified_at"))
+             .union(records(by_order, MESSAGES, "path", "_file_modified_at")).distinct())
+    location = f"{new_work_dir(spark, 'subject-access')}/{subject}"
+    found.write.option("timestampFormat", _INSTANT).option("ignoreNullFields", "false").json(location)
+    return spark.read.schema(found.schema).option("timestampFormat", _INSTANT).json(location)

@@ -1,31 +1,24 @@
 """Streaming deduplication of redelivered events.
 
-For each (topic, event_id) the kept copy is the one with the earliest
-message timestamp, then the lowest partition, then the lowest offset.  A
-streaming aggregation keeps the best copy seen so far per key in the
-checkpointed state store (so it survives restarts) and emits changed keys
-in update mode; each micro-batch is merged into the stored table keeping
-the better of the stored and the new copy, which makes replays harmless.
-The table is partitioned by a hash bucket of the key, so a batch rewrites
-only the buckets its keys fall in.  Messages without an event id are not
-deduplicated and are appended as they come.
+For each (topic, event_id) the kept copy is the one with the earliest message
+timestamp, then the lowest partition, then the lowest offset.  The stream only appends
+the wanted columns of each message to a table: a micro-batch writes in proportion to
+its own size, a restart continues from the checkpoint, and no state is kept per event.
+The earliest copy is chosen when the table is read, so it does not matter how late or
+in which order copies arrive.  Messages without an event id all stay.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from tessera import schemas
-from tessera.sources.tables import PartitionedTable
+from tessera.sources.tables import path_exists
 
 KEPT_COLUMNS = ["path", "topic", "partition", "offset", "event_id", "event_type"]
-DEDUP_SCHEMA = schemas.struct(
-    ("path", schemas.S), ("topic", schemas.S), ("partition", schemas.T.IntegerType()),
-    ("offset", schemas.T.LongType()), ("event_id", schemas.S), ("event_type", schemas.S),
-    ("timestamp", schemas.TS),
-)
-BUCKETS = 64
+COPY_ORDER = ["timestamp", "partition", "offset", "path"]
 
 
 def has_event_id() -> F.Column:
@@ -33,54 +26,23 @@ def has_event_id() -> F.Column:
     return e.isNotNull() & (e != "")
 
 
-def best_copy(df: DataFrame) -> DataFrame:
-    """Per (topic, event_id): the earliest copy (timestamp, partition, offset, then path)."""
-    best = F.min(F.struct("timestamp", "partition", "offset", "path", "event_type")).alias("_b")
-    return df.groupBy("topic", "event_id").agg(best).select(
-        F.col("_b.path").alias("path"), "topic", F.col("_b.partition").alias("partition"),
-        F.col("_b.offset").alias("offset"), "event_id", F.col("_b.event_type").alias("event_type"),
-        F.col("_b.timestamp").alias("timestamp"))
+def keep_earliest(messages: DataFrame) -> DataFrame:
+    """Each event once, by its earliest copy; a minimum, so copies are reduced before the shuffle."""
+    keys = ["topic", "event_id"]
+    rest = [c for c in messages.columns if c not in keys + COPY_ORDER]
+    best = F.min(F.struct(*COPY_ORDER, *rest)).alias("_best")
+    keyed = messages.where(has_event_id()).groupBy(*keys).agg(best).select(*keys, "_best.*")
+    return keyed.unionByName(messages.where(~has_event_id()))
 
 
-def dedup_table(location: str, buckets: int = BUCKETS) -> PartitionedTable:
-    def bucket() -> F.Column:
-        return F.pmod(F.xxhash64("topic", "event_id"), F.lit(buckets)).cast("string")
-    return PartitionedTable(location, DEDUP_SCHEMA, "bucket", derive=bucket)
+def start_copies(messages: DataFrame, location: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Append streamed messages to the table of copies at ``location``, each exactly once."""
+    writer = messages.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if once else writer).start(location)
 
 
-def merge_best(table: PartitionedTable, batch: DataFrame) -> None:
-    """Merge a batch of best copies into the table, keeping the better copy per key."""
-    spark = batch.sparkSession
-    staged = table._with_partition(batch)
-    buckets = [r[0] for r in staged.select("bucket").distinct().collect()]
-    if not buckets:
-        return
-    if table.exists(spark):
-        current = table.read_stored(spark, buckets).select(*DEDUP_SCHEMA.fieldNames())
-        rows = best_copy(current.unionByName(batch.select(*DEDUP_SCHEMA.fieldNames())))
-    else:
-        rows = batch.select(*DEDUP_SCHEMA.fieldNames())
-    table.replace_partitions(table._with_partition(rows), buckets)
-
-
-def start_dedup(parsed_stream: DataFrame, table: PartitionedTable, unkeyed_path: str, checkpoint: str,
-                once: bool = True):
-    """Start the two queries: keyed best copies (update mode) and unkeyed messages (append)."""
-    keyed = best_copy(parsed_stream.where(has_event_id()))
-    w1 = (keyed.writeStream.outputMode("update")
-          .foreachBatch(lambda batch, _id: merge_best(table, batch))
-          .option("checkpointLocation", f"{checkpoint}/keyed"))
-    unkeyed = parsed_stream.where(~has_event_id()).select(*KEPT_COLUMNS)
-    w2 = (unkeyed.writeStream.format("parquet").outputMode("append")
-          .option("checkpointLocation", f"{checkpoint}/unkeyed"))
-    if once:
-        w1, w2 = w1.trigger(availableNow=True), w2.trigger(availableNow=True)
-    return [w1.start(), w2.start(unkeyed_path)]
-
-
-def read_dedup(spark: SparkSession, table: PartitionedTable, unkeyed_path: str) -> DataFrame:
-    kept = table.read(spark).select(*KEPT_COLUMNS) if table.exists(spark) else \
-        spark.createDataFrame([], DEDUP_SCHEMA).select(*KEPT_COLUMNS)
-    schema = schemas.struct(*[(f.name, f.dataType) for f in DEDUP_SCHEMA.fields if f.name in KEPT_COLUMNS])
-    unkeyed = spark.read.schema(schema).parquet(unkeyed_path).select(*KEPT_COLUMNS)
-    return kept.unionByName(unkeyed)
+def read_kept(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """The kept copies of everything streamed to ``location`` so far."""
+    if not path_exists(spark, location, schema):
+        return spark.createDataFrame([], schema)
+    return keep_earliest(spark.read.schema(schema).parquet(location))
