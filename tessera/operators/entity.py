@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.groups import with_group_values
 from tessera.sources.tables import cut_lineage
 
 
@@ -31,10 +32,8 @@ def star_edges(links: DataFrame, node: str = "node", value: str = "value") -> Da
 
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
-    """``edges`` with the smallest ``dst`` of each ``src``.  A much linked node is added up before
-    the shuffle and its edges can be split over tasks in the join."""
-    smallest = edges.groupBy("src").agg(F.min("dst").alias("_smallest"))
-    return edges.join(smallest, on="src")
+    """``edges`` with the smallest ``dst`` of each ``src``."""
+    return with_group_values(edges, "src", _smallest=F.min("dst"))
 
 
 def _state(edges: DataFrame) -> tuple:

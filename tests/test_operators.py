@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tessera import schemas
 from tessera.operators.dedup import latest_per_key
 from tessera.operators.entity import resolve_entities
+from tessera.operators.groups import with_group_values
 from tessera.operators.history import HistoryTable, VersionColumns, snapshot_run
 from tessera.operators.merge import upsert
 from tessera.operators.ordering import percent_rank_global, weighted_rank_before
@@ -176,3 +177,13 @@ def test_retention_counts(spark):
     df = spark.createDataFrame(rows, schemas.EVENT_MESSAGES)
     got = {r.topic: (r.removed, r.kept) for r in mlog.retention_counts(df, now, timedelta(hours=1)).collect()}
     assert got == {"t": (5, 0), "u": (0, 1)}
+
+
+def test_group_values_reach_every_row_of_large_and_small_groups(spark):
+    rows = spark.range(5000).select(F.when(F.col("id") % 3 > 0, F.lit(0)).otherwise(F.col("id")).alias("k"), "id")
+    rows = rows.union(rows.limit(50)).union(spark.createDataFrame([(None, 1)], "k long, id long"))
+    found = with_group_values(rows, "k", least=F.min("id"), n=F.count("*"))
+    want = {}
+    for k, i in rows.where("k is not null").collect():
+        want.setdefault(k, []).append(i)
+    assert sorted(map(tuple, found.collect())) == sorted((k, i, min(ids), len(ids)) for k, ids in want.items() for i in ids)
