@@ -5,11 +5,14 @@ ids of the words that may follow, with a quantised probability; the successors o
 a context are a range given by a monotone list of pointers in Elias-Fano form.  A
 sequence is looked up by a successor search inside its context's range alone.
 
-Counts cover every training text.  A level keeps the sequences that make up at least
-``SHARE`` of all tokens (and occur twice), so it never has more than 1 / ``SHARE``
-entries however large the corpus.  What a context loses that way, and a fixed weight
-for the unseen, goes to the next shorter context, so probabilities still sum to one.
-The trie is one file, which each executor maps into memory.
+Counts cover every training text.  Words and sequences that occur ``LEAST`` times are
+kept, however large the corpus.  What a context loses by those that occur less often,
+and a fixed weight for the unseen, goes to the next shorter context, so probabilities
+still sum to one.
+
+The trie grows with the corpus, so each level is cut into parts: words by their hash,
+sequences by their context.  Tasks build the parts and write them to the shared folder,
+and each executor maps them into memory; the driver never holds any.
 
 Words are runs of bytes other than ASCII white space, A-Z lower-cased; each text
 ends in one end token.  A NULL text is empty: its end token alone is scored.  With no
@@ -18,14 +21,15 @@ training texts every token has the probability of an unknown word.
 
 from __future__ import annotations
 
+import os
 import pickle
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.grams import run_sums
@@ -34,9 +38,11 @@ from tessera.session import new_work_dir
 from tessera.sources.tables import cut_lineage
 
 ORDER = 3
-SHARE = 2e-7
+LEAST = 2
 END = 1  # hash of the end token
 UNSEEN_WEIGHT = 2.0  # count given to what has not been seen after a context
+_FEWEST_PARTS = 8
+_PART_TOKENS = 1 << 24  # training tokens for each part of a level
 _STEPS = 24.0  # quantisation steps for a factor of ten
 _ONES = np.array([bin(b).count("1") for b in range(256)], np.uint8)
 # place of the k-th one in each byte
@@ -78,59 +84,133 @@ def quantise(probability: np.ndarray) -> np.ndarray:
 _VALUES = np.append(10 ** (-np.arange(255) / _STEPS), 0.0)
 
 
+@dataclass(frozen=True)
+class TrieFiles:
+    """What tasks need to load a trie: the names of each level's files, words first.
+
+    There are 2 ** ``part_bits`` parts to a level.  ``size`` divides the counts of single
+    words, and ``rare`` is the probability of a word that was not kept.
+    """
+
+    part_bits: int
+    size: int
+    rare: float
+    levels: tuple[tuple[str, ...], ...] = ()
+
+
+def pack_part(number: int, arrays: list[np.ndarray]) -> bytes:
+    """One part of a level as bytes, to be followed by a line end; all arrays are aligned."""
+    head = pickle.dumps((number, [(a.dtype.str, len(a)) for a in arrays]))
+    pieces = [len(head).to_bytes(8, "little"), head, *[a.tobytes() for a in arrays]]
+    return b"".join(piece + bytes(-len(piece) % 8) for piece in pieces) + bytes(7)
+
+
+def unpack_parts(data: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """The (number, arrays) of each part in the bytes of a file, without copying them."""
+    at = 0
+
+    def take(size: int) -> np.ndarray:
+        nonlocal at
+        piece = data[at:at + size]
+        at += size + -size % 8
+        return piece
+
+    while at < len(data):
+        number, kinds = pickle.loads(take(int(take(8).view(np.int64)[0])))
+        yield number, [take(np.dtype(kind).itemsize * size).view(kind) for kind, size in kinds]
+        at += 8
+
+
+def _by_part(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(part, the places that have it) for each part that occurs."""
+    parts = parts.astype(np.uint16)
+    order = np.argsort(parts, kind="stable")
+    edges = np.flatnonzero(np.diff(parts[order])) + 1
+    for places in np.split(order, edges) if len(order) else []:
+        yield int(parts[places[0]]), places
+
+
+class Level:
+    """One level's parts; its entries are numbered through, part after part.
+
+    The arrays of a part begin with the word hashes or ids of its entries and their counts.
+    """
+
+    def __init__(self, names: tuple[str, ...], part_bits: int):
+        self.parts: dict[int, list[np.ndarray]] = {}
+        for path in map(SparkFiles.get, names):
+            if os.path.getsize(path):
+                self.parts.update(unpack_parts(np.asarray(np.memmap(path, np.uint8, "r"))))
+        sizes = [len(self.parts[i][0]) if i in self.parts else 0 for i in range(1 << part_bits)]
+        self.starts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+    def __len__(self) -> int:
+        return int(self.starts[-1])
+
+    def counts(self, entries: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(entries), np.int64)
+        for part, at in _by_part(np.searchsorted(self.starts, entries, "right") - 1):
+            found[at] = self.parts[part][1][entries[at] - self.starts[part]]
+        return found
+
+
 class Trie:
-    """Word hashes, then for each level pointers, word ids, quantised probabilities and weights."""
+    """The words and levels of a trie, mapped into memory."""
 
-    def __init__(self, words: np.ndarray, chances: np.ndarray, rare: float, levels: list[tuple]):
-        self.words, self.chances, self.rare, self.levels = words, chances, rare, levels
+    def __init__(self, files: TrieFiles):
+        self.files, self.bits = files, files.part_bits
+        self.words, *self.levels = [Level(names, files.part_bits) for names in files.levels]
 
     def word_ids(self, hashes: np.ndarray) -> np.ndarray:
-        """The place of each hash among the kept words, or -1."""
-        if not len(self.words):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
-
-    def follow(self, level: int, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Entry of ``word`` among the successors of ``context`` in ``level``, or -1."""
-        pointers, ids, _, _ = self.levels[level]
-        found = np.full(len(context), -1)
-        known = np.flatnonzero((context >= 0) & (word >= 0))
-        if not len(known) or not len(ids):
-            return found
-        low, stop = pointers[context[known]], pointers[context[known] + 1]
-        word, high = word[known], stop
-        while (low < high).any():
-            middle = (low + high) >> 1
-            right = (low < high) & (ids[np.minimum(middle, len(ids) - 1)] < word)
-            low, high = np.where(right, middle + 1, low), np.where(right | (low >= high), high, middle)
-        hit = (low < stop) & (ids[np.minimum(low, len(ids) - 1)] == word)
-        found[known[hit]] = low[hit]
+        """The entry of each hash among the kept words, or -1."""
+        found = np.full(len(hashes), -1)
+        for part, at in _by_part(hashes & np.uint64((1 << self.bits) - 1)):
+            if part in self.words.parts:
+                own = self.words.parts[part][0]
+                place = np.minimum(np.searchsorted(own, hashes[at]), len(own) - 1)
+                hit = own[place] == hashes[at]
+                found[at[hit]] = self.words.starts[part] + place[hit]
         return found
 
-    def entries(self, word: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-        """For each level the entry of the sequence that ends at each token; ``starts`` begin texts."""
-        found = [word]
-        for level in range(len(self.levels)):
-            context = np.concatenate([[-1], found[-1][:-1]])
-            context[starts] = -1
-            found.append(self.follow(level, context, word))
-        return found
+    def follow(self, level: int, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Look up each ``word`` among the successors of its ``context`` in ``level``.
+
+        Returns its entry or -1, its own probability, and the weight of the shorter context.
+        """
+        found, own, weight = np.full(len(context), -1), np.zeros(len(context)), np.ones(len(context))
+        known = np.flatnonzero(context >= 0)
+        for part, at in _by_part(context[known] & ((1 << self.bits) - 1)):
+            if part not in self.levels[level].parts:
+                continue
+            ids, _, codes, weights, *packed = self.levels[level].parts[part]
+            pointers, at = Pointers(*packed), known[at]
+            weight[at] = _VALUES[weights[context[at] >> self.bits]]
+            at = at[word[at] >= 0]
+            place, wanted = context[at] >> self.bits, word[at]
+            low, stop = pointers[place], pointers[place + 1]
+            high = stop
+            while (low < high).any():
+                middle = (low + high) >> 1
+                right = (low < high) & (ids[np.minimum(middle, len(ids) - 1)] < wanted)
+                low, high = np.where(right, middle + 1, low), np.where(right | (low >= high), high, middle)
+            hit = (low < stop) & (ids[np.minimum(low, len(ids) - 1)] == wanted)
+            found[at[hit]] = self.levels[level].starts[part] + low[hit]
+            own[at[hit]] = _VALUES[codes[low[hit]]]
+        return found, own, weight
+
+    def contexts(self, entries: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The entry that ends before each token; none at ``starts``, where texts begin."""
+        before = np.concatenate([[-1], entries[:-1]])
+        before[starts] = -1
+        return before
 
     def log_probability(self, word: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """log10 of the probability of each token after those before it in its text."""
-        found = self.entries(word, starts)
-        chance = np.full(len(word), self.rare)
-        chance[word >= 0] = self.chances[word[word >= 0]]
-        for level, (_, _, codes, weights) in enumerate(self.levels):
-            context = np.concatenate([[-1], found[level][:-1]])
-            context[starts] = -1
-            known = context >= 0
-            weight = np.ones(len(word))
-            weight[known] = _VALUES[weights[context[known]]]
-            own = np.zeros(len(word))
-            hit = found[level + 1] >= 0
-            own[hit] = _VALUES[codes[found[level + 1][hit]]]
+        chance = np.full(len(word), self.files.rare)
+        chance[word >= 0] = (self.words.counts(word[word >= 0]) + 1) / self.files.size
+        found = word
+        for level in range(len(self.levels)):
+            found, own, weight = self.follow(level, self.contexts(found, starts), word)
             chance = own + weight * chance
         return np.log10(np.maximum(chance, 1e-300))
 
@@ -162,85 +242,78 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _columns(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = rows.select("key", "n").toArrow()
-    return table["key"].to_numpy(), table["n"].to_numpy()
-
-
-def load_trie(name: str) -> Trie:
-    """The trie that the session distributed as file ``name``, its arrays mapped into memory."""
-    path = SparkFiles.get(name)
-    with open(path, "rb") as file:
-        kinds, rare, levels = pickle.load(file)
-        at = file.tell()
-    arrays = []
-    for kind, size in kinds:
-        arrays.append(np.memmap(path, kind, "r", at, (size,)) if size else np.zeros(0, kind))
-        at += np.dtype(kind).itemsize * size
-    words, chances, *rest = arrays
-    return Trie(words, chances, rare, [(Pointers(*rest[6 * i:6 * i + 3]), *rest[6 * i + 3:6 * i + 6])
-                                       for i in range(levels)])
-
-
-def share_trie(spark: SparkSession, trie: Trie) -> str:
-    """Write ``trie`` to the shared folder and have every executor fetch it; returns its name."""
-    arrays = [trie.words, trie.chances]
-    for pointers, ids, codes, weights in trie.levels:
-        arrays += [pointers.low, pointers.bits, pointers.ahead, ids, codes, weights]
-    head = pickle.dumps(([(a.dtype.str, len(a)) for a in arrays], trie.rare, len(trie.levels)))
-    name = f"trie-{uuid.uuid4().hex}"
-    context = spark.sparkContext
-    target = context._jvm.org.apache.hadoop.fs.Path(f"{new_work_dir(spark, 'model')}/{name}")
-    stream = target.getFileSystem(context._jsc.hadoopConfiguration()).create(target)
-    stream.write(bytearray(head))
-    for array in arrays:
-        data = memoryview(np.ascontiguousarray(array)).cast("B")
-        for first in range(0, len(data), 1 << 24):
-            stream.write(bytearray(data[first:first + (1 << 24)]))
-    stream.close()
-    context.addFile(target.toString())
-    return name
-
-
-def train_trie(texts: DataFrame, words: DataFrame, total: int, distinct: int, order: int = ORDER) -> str:
-    """Build the trie level by level from the column ``text``; returns the name of its file.
+def _share_level(files: TrieFiles, counted: DataFrame, part: Column,
+                 build: Callable[[int, np.ndarray, np.ndarray], list[np.ndarray]]) -> TrieFiles:
+    """Have tasks ``build`` the parts of a level from (key, n) and every executor fetch them."""
+    def pack(table: pa.Table) -> pa.Table:
+        keys, counts = table["key"].to_numpy(), table["n"].to_numpy()
+        number = table["part"][0].as_py()
+        return pa.table({"data": pa.array([pack_part(number, build(number, keys, counts))], pa.binary())})
+
+    spark = counted.sparkSession
+    folder = new_work_dir(spark, "model")
+    parts = (counted.where(F.col("n") >= LEAST).select("key", "n", part.cast("int").alias("part"))
+             .groupBy("part").applyInArrow(pack, "data binary"))
+    # a text file takes the bytes as they are, with a line end after each part
+    parts.select(F.col("data").cast("string")).write.text(folder, compression="none", lineSep="\n")
+    paths = spark.read.text(folder).inputFiles()
+    for path in paths:
+        spark.sparkContext.addFile(path)
+    return replace(files, levels=(*files.levels, tuple(path.rsplit("/", 1)[1] for path in paths)))
+
+
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(int(counts.max())))
+
+
+def _word_part(number: int, keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    hashes = keys.view(np.uint64)
+    place = np.argsort(hashes)
+    return [hashes[place], _narrow(counts[place])]
+
+
+def train_trie(texts: DataFrame, words: DataFrame, total: int, distinct: int, order: int = ORDER) -> TrieFiles:
+    """Build the trie level by level from the column ``text``.
 
     ``words`` are the token counts of the same texts, ``total`` and ``distinct`` their
     sum and number.
     """
-    spark = texts.sparkSession
-    least = max(2.0, SHARE * total)
-    keys, counts = _columns(words.where(F.col("n") >= least))
-    place = np.argsort(keys.view(np.uint64))
-    hashes, counts = keys.view(np.uint64)[place], counts[place]
+    bits = min(16, (max(_FEWEST_PARTS, total // _PART_TOKENS) - 1).bit_length())
+    parts = F.lit(1 << bits)
+    n_kept, sum_kept = words.where(F.col("n") >= LEAST).agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     size = total + distinct + 1
-    rare_types = distinct - len(hashes) + 1
-    rare = (total - counts.sum() + rare_types) / rare_types / size
-    trie = Trie(hashes, ((counts + 1) / size).astype(np.float32), float(rare), [])
-    name = share_trie(spark, trie)
+    rare_types = distinct - n_kept + 1
+    files = _share_level(TrieFiles(bits, size, (total - sum_kept + rare_types) / rare_types / size),
+                         words, F.pmod("key", parts), _word_part)
     for level in range(order - 1):
-        def count(batches: Iterator[pa.RecordBatch], name: str = name, level: int = level) -> Iterator[pa.RecordBatch]:
-            known = load_trie(name)
+        def count(batches: Iterator[pa.RecordBatch], files: TrieFiles = files) -> Iterator[pa.RecordBatch]:
+            trie = Trie(files)
             for batch in batches:
-                for _, found, begins in tokens(batch.column(0)):
-                    word = known.word_ids(found)
-                    context = np.concatenate([[-1], known.entries(word, begins[:-1])[level][:-1]])
-                    context[begins[:-1]] = -1
+                for _, hashes, begins in tokens(batch.column(0)):
+                    word = trie.word_ids(hashes)
+                    context = trie.contexts(word, begins[:-1])
+                    for below in range(len(trie.levels)):
+                        context = trie.contexts(trie.follow(below, context, word)[0], begins[:-1])
                     both = (context >= 0) & (word >= 0)
-                    yield _counted(context[both] * len(known.words) + word[both])
+                    yield _counted(context[both] * n_kept + word[both])
+
+        def build(number: int, keys: np.ndarray, counts: np.ndarray, files: TrieFiles = files,
+                  last: bool = level == order - 2) -> list[np.ndarray]:
+            trie = Trie(files)
+            below = (trie.words, *trie.levels)[-1]
+            place = np.argsort(keys)
+            context, word = np.divmod(keys[place], n_kept)
+            context, counts = context >> bits, counts[place]
+            whole = below.counts(np.arange(number, len(below), 1 << bits)) + UNSEEN_WEIGHT
+            kept = np.bincount(context, counts, minlength=len(whole))
+            pointers = Pointers.pack(np.searchsorted(context, np.arange(len(whole) + 1)))
+            # only contexts of a further level need their counts
+            return [word.astype(np.uint32), counts[:0] if last else _narrow(counts), quantise(counts / whole[context]),
+                    quantise((whole - kept) / whole), pointers.low, pointers.bits, pointers.ahead]
 
         found = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        keys, ngrams = _columns(found.where(F.col("n") >= least))
-        place = np.argsort(keys)
-        keys, ngrams = keys[place], ngrams[place]
-        context, word = np.divmod(keys, max(len(hashes), 1))
-        whole = counts + UNSEEN_WEIGHT
-        kept = np.bincount(context, ngrams, minlength=len(counts))
-        trie.levels.append((Pointers.pack(np.searchsorted(context, np.arange(len(counts) + 1))), word.astype(np.uint32),
-                            quantise(ngrams / whole[context]), quantise((whole - kept) / whole)))
-        counts = ngrams
-        name = share_trie(spark, trie)
-    return name
+        files = _share_level(files, found, F.pmod(F.expr(f"key div {max(n_kept, 1)}"), parts), build)
+    return files
 
 
 def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -251,17 +324,17 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     """
     words = cut_lineage(count_words(training))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    name = train_trie(training, words, total, distinct)
+    files = train_trie(training, words, total, distinct)
     size = total + distinct + 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = load_trie(name)
+        trie = Trie(files)
         for batch in batches:
             for first, hashes, begins in tokens(batch.column(2)):
                 word = trie.word_ids(hashes)
                 known, starts, stops = word >= 0, begins[:-1], begins[1:]
                 base = np.zeros(len(word))
-                base[known] = np.log10(np.round(trie.chances[word[known]] * np.float64(size)))
+                base[known] = np.log10(trie.words.counts(word[known]) + 1)
                 rows = batch.slice(first, len(starts))
                 offsets = np.concatenate([[0], np.cumsum(~known)])[begins].astype(np.int32)
                 yield pa.RecordBatch.from_arrays([

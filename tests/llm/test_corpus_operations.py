@@ -161,6 +161,34 @@ def test_language_model_scores(spark, stored):
     assert sum(r.score for r in rows if r.held_out) > sum(r.base_score for r in rows if r.held_out)
 
 
+def test_language_model_keeps_what_occurs_twice_in_a_large_corpus(spark, documents, texts):
+    counted = language_model.count_words(documents)
+    total = 10**9  # as if these texts were a small part of many
+    files = language_model.train_trie(documents, counted, total, counted.count())
+    trie = language_model.Trie(files)
+    runs = [words(t) + [None] for t in texts]
+    counts = [Counter(tuple(r[i:i + n]) for r in runs for i in range(len(r) - n + 1)) for n in (1, 2, 3)]
+    kept = [{k: c for k, c in level.items() if c >= 2} for level in counts]
+    assert [len(trie.words), *map(len, trie.levels)] == list(map(len, kept)) and min(map(len, kept)) > 50
+    followed = [Counter(), Counter()]
+    for level, sums in zip(kept[1:], followed):
+        for run, count in level.items():
+            sums[run[:-1]] += count
+
+    def expected(run):
+        chance = (kept[0][run[-1:]] + 1) / files.size if run[-1:] in kept[0] else files.rare
+        for n in (1, 2):
+            context = run[-n - 1:-1]
+            if len(context) == n and context in kept[n - 1]:
+                whole = kept[n - 1][context] + language_model.UNSEEN_WEIGHT
+                chance = kept[n].get(run[-n - 1:], 0) / whole + (whole - followed[n - 1][context]) / whole * chance
+        return log10(chance)
+
+    for _, hashes, begins in language_model.tokens(pa.array(texts)):
+        got = trie.log_probability(trie.word_ids(hashes), begins[:-1])
+        assert got == pytest.approx([expected(tuple(r[max(0, i - 2):i + 1])) for r in runs for i in range(len(r))], abs=0.05)
+
+
 def test_pointers_give_back_what_was_packed():
     values = np.sort(np.random.default_rng(2).integers(0, 100_000, 3000))
     assert (language_model.Pointers.pack(values)[np.arange(3000)] == values).all()
