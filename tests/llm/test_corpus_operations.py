@@ -121,6 +121,31 @@ def test_line_dedup_keeps_the_first_of_similar_lines(spark, empty):
     assert line_dedup.drop_repeated_documents(empty).count() == 0
 
 
+def test_similar_lines_of_one_template_are_linked(spark):
+    order = random.Random(8)
+    template = "".join(order.choices("abcdefghijklmnopqrstuvwxyz ", k=130))
+    lines = []
+    for _ in range(60):  # made-up names in one template, each in two spellings of its last letter
+        name = "".join(order.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=20))
+        lines += [name + template + "x", name + template + "y"]
+    sets = [{line[i:i + 8] for i in range(len(line) - 7)} for line in lines]
+    assert len(sets[0] & sets[1]) > 0.95 * len(sets[0] | sets[1]) and len(sets[0] & sets[2]) < 0.8 * len(sets[0] | sets[2])
+    rows = [(i, line, "en", "s", len(line)) for i, line in enumerate(lines)]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).where("n_dropped = 0").collect()
+    assert sorted(r.doc_id for r in found) == list(range(0, 120, 2))
+
+
+def test_rare_shingles_bring_all_similar_lines_together(spark):
+    order = random.Random(9)
+    lines = ["".join(order.choices("ab", k=order.randrange(8, 60))) for _ in range(40)]
+    lines += [line[order.randrange(3):] + "a" * order.randrange(3) for line in lines * 3]
+    sets = [{line[i:i + 8] for i in range(max(1, len(line) - 7))} for line in lines]
+    similar = {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if len(a & b) >= 0.8 * len(a | b)}
+    rows = spark.createDataFrame([(i, i, line) for i, line in enumerate(lines)], "line_id long, group long, line string")
+    found = {(r.src, r.dst) for r in line_dedup.rare_shingle_pairs(rows, 0.8).collect()}
+    assert similar and similar <= found and len(found) < 119 * 40
+
+
 def test_fingerprints_and_edited_texts(spark, stored):
     rows = fingerprints.fingerprint_documents(spark, stored).collect()
     table = [(r.doc_id, r.text or "") for r in spark.read.parquet(f"{stored}/documents.parquet").collect()]
