@@ -107,6 +107,21 @@ def test_similar_sets_share_a_key_whatever_is_common():
             assert set(keys[sets == 0]) & set(keys[sets == 1])
 
 
+def test_small_similar_sets_are_linked_at_80_percent(spark):
+    order = np.random.default_rng(3)
+    for size in (5, 6):
+        for _ in range(50):
+            a = order.integers(1, 1 << 62, size).astype(np.uint64)
+            keys, sets = jaccard_join.sketch_keys(np.concatenate([a, a[1:]]), np.array([0, size, 2 * size - 1]), a[:0], 80)
+            assert set(keys[sets == 0]) & set(keys[sets == 1])
+    rows = []
+    for size in (4, 5):  # word sequences of a text and of the same text with one word more
+        text = " ".join(f"w{size}x{i}" for i in range(size + 4))
+        rows += [(10 * size, text, "en", "s", 1), (10 * size + 1, text + " more", "en", "s", 1)]
+    found = jaccard_join.link_similar(spark.createDataFrame(rows, SCHEMA), ngram=5, percent=80).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {40: (4, 40), 41: (5, 40), 50: (5, 50), 51: (6, 50)}
+
+
 def test_line_dedup_keeps_the_first_of_similar_lines(spark, empty):
     line = "The quick brown fox jumps over the lazy dog while seventeen owls look on from the old oak"
     near = line.replace("seventeen", "seventeem") + " tree by the river bank in spring"
