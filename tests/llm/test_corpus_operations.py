@@ -122,6 +122,13 @@ def test_small_similar_sets_are_linked_at_80_percent(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {40: (4, 40), 41: (5, 40), 50: (5, 50), 51: (6, 50)}
 
 
+def test_unlike_documents_stay_whatever_their_ids(spark):
+    texts = ["one two three four five six seven", "red green blue black white grey pink", "north south east west up down left"]
+    rows = [(key, text, "en", "s", 1) for key in (None, 7) for text in texts]
+    found = jaccard_join.keep_one_of_each(spark.createDataFrame(rows, SCHEMA), 5, 80).collect()
+    assert sorted(r.text for r in found) == sorted(texts)
+
+
 def test_line_dedup_keeps_the_first_of_similar_lines(spark, empty):
     line = "The quick brown fox jumps over the lazy dog while seventeen owls look on from the old oak"
     near = line.replace("seventeen", "seventeem") + " tree by the river bank in spring"
