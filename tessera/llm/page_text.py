@@ -16,6 +16,7 @@ count together.  Repeated rows each get their text.  Markup that ends too early
 from __future__ import annotations
 
 import re
+import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.groups import with_group_values
+from tessera.sources.tables import cut_lineage
 
 MANY = 4
 
@@ -161,8 +163,7 @@ class Page:
 def extract_main_text(pages: DataFrame, many: int = MANY) -> DataFrame:
     """(page_id, url, text) for every page of (page_id, url, html)."""
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
-    rows = pages.select("page_id", "url", "html").withColumn("_page", F.md5(F.concat_ws(
-        "\n", F.col("page_id").cast("string"), F.coalesce("url", F.lit("")), F.coalesce("html", F.lit("")))))
+    rows = pages.select("page_id", "url", "html").withColumn("_page", F.xxhash64("page_id", "url", "html"))
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,20 +171,27 @@ def extract_main_text(pages: DataFrame, many: int = MANY) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64())),
                                               pa.array(mains, pa.int64())], ["_page", "host", "hashes", "main"])
 
-    listed = rows.select("_page", host.alias("host"), "html").mapInArrow(
-        elements, "_page string, host string, hashes array<long>, main long")
+    listed = cut_lineage(rows.select("_page", F.xxhash64(host).alias("host"), "html").mapInArrow(
+        elements, "_page long, host long, hashes array<long>, main long"))
     parts = listed.select("_page", F.explode("hashes").alias("hash"), "host", "main").withColumn("element", F.xxhash64("host", "hash"))
     template = (with_group_values(parts.select("_page", "hash", "element", "main"), "element", texts=F.count_distinct("main"))
                 .where(F.col("texts") >= many).groupBy("_page").agg(F.collect_set("hash").alias("template")))
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [zlib.compress((html.as_py() or "").encode(), 1) for html in batch.column(3)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(packed, pa.binary())], ["_page", "page_id", "url", "packed"])
+
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [Page(html.as_py() or "").main_text(set(hashes.as_py() or ()))
-                     for html, hashes in zip(batch.column(2), batch.column(3))]
+            texts = [Page(zlib.decompress(packed.as_py()).decode()).main_text(set(hashes.as_py() or ()))
+                     for packed, hashes in zip(batch.column(2), batch.column(3))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return (rows.join(template, "_page", "left").select("page_id", "url", "html", "template")
+    # pages meet their lists in a shuffle, packed tighter than Spark would
+    packed = rows.select("_page", "page_id", "url", "html").mapInArrow(pack, f"_page long, page_id {kind}, url string, packed binary")
+    return (packed.join(template, "_page", "left").select("page_id", "url", "packed", "template")
             .mapInArrow(extract, f"page_id {kind}, url string, text string"))
 
 
