@@ -47,8 +47,11 @@ def _fingerprint(codes: str, at: Column, length: int) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """(length, fingerprint, window, items): each distinct window and the items it occurs in."""
-    coded = benchmark.where("item_id IS NOT NULL").select("item_id", word_codes(F.col("text")).alias("codes")) \
+    """(length, fingerprint, window, items): each distinct window and the ids of the items it occurs in.
+
+    Items without an id count like others, but no list can name them.
+    """
+    coded = benchmark.select("item_id", word_codes(F.col("text")).alias("codes")) \
         .where(F.size("codes") > 0)
     found = None
     for length in range(1, WINDOW + 1):
@@ -96,9 +99,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, keys: list[st
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that hold a benchmark passage."""
-    marked = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
-    found = find_contamination(marked, benchmark, ["_row"]).where("n_hit > 0").select("_row")
-    return marked.join(found, "_row", "left_anti").select(*documents.columns)
+    # all columns go into one, so none can clash with those added here
+    marked = documents.select(F.struct(*documents.columns).alias("document"), F.xxhash64("doc_id", "text").alias("row"), "text")
+    found = find_contamination(marked, benchmark, ["row"]).where("n_hit > 0").select("row")
+    return marked.join(found, "row", "left_anti").select("document.*")
 
 
 def check_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,10 +171,19 @@ def add_language(documents: DataFrame, model: LanguageModel, predicted: str = "l
 
 
 def keep_known_languages(documents: DataFrame) -> DataFrame:
-    """``documents`` without those of undetermined language; a missing ``lang`` is filled in."""
-    predicted = add_language(documents, fit_language_model(documents), "_language", "_score")
-    return (predicted.where(F.col("_language") != UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "_language")).select(*documents.columns))
+    """``documents`` without those that hold no letter; a missing ``lang`` is filled in.
+
+    A text in a language that no label names gets the closest one and stays.  Where nothing is labelled
+    there is no language to tell, so all texts with letters stay and ``lang`` stays missing.
+    """
+    model = fit_language_model(documents)
+    if not model.languages:
+        return documents.where(F.regexp_like("text", F.lit(r"\p{L}")))
+    # all columns go into one, so none can clash with those added here
+    whole = F.struct(*documents.columns).alias("document")
+    predicted = add_language(documents.select(whole, "text"), model).where(F.col("lang_pred") != UNDETERMINED)
+    return predicted.select(*[(F.coalesce("document.lang", "lang_pred") if name == "lang" else F.col("document")[name]).alias(name)
+                              for name in documents.columns])
 
 
 def _fold(folds: int) -> Column:

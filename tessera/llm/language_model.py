@@ -227,9 +227,15 @@ def tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield first, hashes, begins
 
 
-def _counted(keys: np.ndarray) -> pa.RecordBatch:
-    found, counts = np.unique(keys, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts.astype(np.int64))], ["key", "n"])
+def _counted(*keys: np.ndarray) -> pa.RecordBatch:
+    """Each distinct combination of ``keys`` with the number of times it occurs."""
+    order = np.lexsort(keys[::-1]) if len(keys) > 1 else np.argsort(keys[0])
+    keys = [key[order] for key in keys]
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    counts = np.diff(np.append(np.flatnonzero(new), len(order)))
+    names = ["key"] if len(keys) == 1 else ["context", "key"]
+    return pa.RecordBatch.from_arrays([*(pa.array(key[new].view(np.int64)) for key in keys), pa.array(counts)], [*names, "n"])
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -243,16 +249,16 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def _share_level(files: TrieFiles, counted: DataFrame, part: Column,
-                 build: Callable[[int, np.ndarray, np.ndarray], list[np.ndarray]]) -> TrieFiles:
-    """Have tasks ``build`` the parts of a level from (key, n) and every executor fetch them."""
+                 build: Callable[..., list[np.ndarray]]) -> TrieFiles:
+    """Have tasks ``build`` the parts of a level from its keys and counts, and every executor fetch them."""
     def pack(table: pa.Table) -> pa.Table:
-        keys, counts = table["key"].to_numpy(), table["n"].to_numpy()
         number = table["part"][0].as_py()
-        return pa.table({"data": pa.array([pack_part(number, build(number, keys, counts))], pa.binary())})
+        columns = [table[name].to_numpy() for name in table.column_names if name != "part"]
+        return pa.table({"data": pa.array([pack_part(number, build(number, *columns))], pa.binary())})
 
     spark = counted.sparkSession
     folder = new_work_dir(spark, "model")
-    parts = (counted.where(F.col("n") >= LEAST).select("key", "n", part.cast("int").alias("part"))
+    parts = (counted.where(F.col("n") >= LEAST).withColumn("part", part.cast("int"))
              .groupBy("part").applyInArrow(pack, "data binary"))
     # a text file takes the bytes as they are, with a line end after each part
     parts.select(F.col("data").cast("string")).write.text(folder, compression="none", lineSep="\n")
@@ -290,29 +296,30 @@ def train_trie(texts: DataFrame, words: DataFrame, total: int, distinct: int, or
             trie = Trie(files)
             for batch in batches:
                 for _, hashes, begins in tokens(batch.column(0)):
-                    word = trie.word_ids(hashes)
-                    context = trie.contexts(word, begins[:-1])
+                    found = word = trie.word_ids(hashes)
                     for below in range(len(trie.levels)):
-                        context = trie.contexts(trie.follow(below, context, word)[0], begins[:-1])
-                    both = (context >= 0) & (word >= 0)
-                    yield _counted(context[both] * n_kept + word[both])
+                        found = trie.follow(below, trie.contexts(found, begins[:-1]), word)[0]
+                    context = trie.contexts(found, begins[:-1])
+                    # what occurs often enough ends in a shorter sequence that does, too
+                    both = (context >= 0) & (found >= 0)
+                    yield _counted(context[both], word[both])
 
-        def build(number: int, keys: np.ndarray, counts: np.ndarray, files: TrieFiles = files,
+        def build(number: int, context: np.ndarray, word: np.ndarray, counts: np.ndarray, files: TrieFiles = files,
                   last: bool = level == order - 2) -> list[np.ndarray]:
             trie = Trie(files)
             below = (trie.words, *trie.levels)[-1]
-            place = np.argsort(keys)
-            context, word = np.divmod(keys[place], n_kept)
-            context, counts = context >> bits, counts[place]
+            place = np.lexsort((word, context))
+            context, word, counts = context[place] >> bits, word[place], counts[place]
             whole = below.counts(np.arange(number, len(below), 1 << bits)) + UNSEEN_WEIGHT
             kept = np.bincount(context, counts, minlength=len(whole))
             pointers = Pointers.pack(np.searchsorted(context, np.arange(len(whole) + 1)))
             # only contexts of a further level need their counts
-            return [word.astype(np.uint32), counts[:0] if last else _narrow(counts), quantise(counts / whole[context]),
+            return [word.astype(np.min_scalar_type(n_kept)), counts[:0] if last else _narrow(counts), quantise(counts / whole[context]),
                     quantise((whole - kept) / whole), pointers.low, pointers.bits, pointers.ahead]
 
-        found = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        files = _share_level(files, found, F.pmod(F.expr(f"key div {max(n_kept, 1)}"), parts), build)
+        found = (texts.select("text").mapInArrow(count, "context long, key long, n long")
+                 .groupBy("context", "key").agg(F.sum("n").alias("n")))
+        files = _share_level(files, found, F.pmod("context", parts), build)
     return files
 
 

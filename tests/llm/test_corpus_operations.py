@@ -314,3 +314,23 @@ def test_shards_grow_only_into_the_new_one(spark, stored):
         assert sorted(group.slot) == list(range(len(group)))
     many = spark.range(8000).select(sharding.jump_shard("id", 100).alias("s")).groupBy("s").count().toPandas()["count"]
     assert len(many) == 100 and many.min() > 40 and many.max() < 130
+
+
+def test_lines_are_linked_as_by_brute_force(spark):
+    order = random.Random(12)
+    lines = [" ".join(order.choice(VOCABULARY) for _ in range(order.randrange(3, 14))) for _ in range(150)]
+    for line in lines[:100]:  # edited at one place, some of them twice
+        for _ in range(order.randrange(1, 4)):
+            at = order.randrange(len(line))
+            lines.append(line[:at] + order.choice("xyz") + line[at + order.randrange(2):])
+    lines = sorted(set(lines))
+    sets = [{line.encode()[i:i + 8] for i in range(max(1, len(line.encode()) - 7))} for line in lines]
+    similar = {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if len(a & b) >= 0.8 * len(a | b)}
+    rows = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    found = {(r.src, r.dst) for r in line_dedup.similar_lines(rows).collect()}
+    assert found <= similar and len(similar) > 40
+    group = list(range(len(lines)))
+    for _ in lines:
+        for a, b in found:
+            group[a] = group[b] = min(group[a], group[b])
+    assert sum(group[a] == group[b] for a, b in similar) >= 0.9 * len(similar)
