@@ -91,9 +91,10 @@ def snapshot_run(history: HistoryTable, extract: DataFrame, check_cols: Sequence
     run = ts_lit(run_time)
     segment = closed_segment(run_time)
     if history.storage.exists(spark):
-        is_open = F.col("segment") == OPEN_SEGMENT
-        later = F.when(is_open, F.col(vc.valid_from) > run).otherwise(F.col("segment") > segment)
-        if history.storage.read_stored(spark).agg(F.max(later)).first()[0]:
+        # names tell the runs that closed versions; closed history is not opened
+        if any(name > segment for name in history.storage.partitions(spark) if name != OPEN_SEGMENT):
+            return
+        if history.storage.read_stored(spark, [OPEN_SEGMENT]).agg(F.max(F.col(vc.valid_from) > run)).first()[0]:
             return
     incoming = latest_per_key_values(extract, key, values)
     empty = spark.createDataFrame([], history.schema)

@@ -31,6 +31,7 @@ from tessera.plans import checks, customers, products
 from tessera.plans import orders as o
 from tessera.session import DATA_NOW, new_work_dir, use_utc
 from tessera.sources.files import read_source
+from tessera.sources.tables import commit_together
 
 RESULTS_SCHEMA = "node_id string, status string, failures bigint, message string"
 OUTPUT_CHECKS = ["check_regex", "check_unique_combination", "check_gold_recency", "check_late_data_covered",
@@ -52,16 +53,21 @@ class Sources:
     customers: DataFrame
     product_seed: DataFrame
     alert_rules: DataFrame
+    landing_files: DataFrame | None = None
+
+
+class BuildFailed(RuntimeError):
+    """A build with failed checks; its results and report are stored."""
 
 
 class _Build:
     """The steps of one build; each returns result rows (node_id, status, failures, message)."""
 
-    def __init__(self, sources: Sources, root: str, as_of: datetime, today: date):
+    def __init__(self, sources: Sources, root: str, as_of: datetime, today: date, full_refresh: bool):
         self.spark = sources.orders.sparkSession
         self.sources, self.root, self.as_of, self.today = sources, root, as_of, today
-        self.silver_table = o.silver_table(f"{root}/silver/slv_vendas__pedidos")
-        self.gold_table = o.gold_table(f"{root}/gold/gld_vendas__receita_mensal")
+        self.silver_table, self.gold_table = o.lake_tables(root)
+        self.full_refresh = full_refresh
 
     def _model(self, node: str, make: Callable[[], DataFrame], declared: T.StructType) -> tuple[DataFrame | None, tuple]:
         try:
@@ -92,14 +98,14 @@ class _Build:
 
     def silver(self) -> list[tuple]:
         def make() -> DataFrame:
-            self.next_silver = o.next_silver(self.sources.orders, self.silver_table, self.as_of)
+            self.next_silver = o.next_silver(self.sources.orders, self.silver_table, self.as_of, full_refresh=self.full_refresh)
             return self.next_silver.preview()
         self.silver_rows, result = self._model("orders_silver", make, schemas.SILVER_ORDERS)
         return [result]
 
     def gold(self) -> list[tuple]:
         def make() -> DataFrame:
-            watermark = o.gold_watermark(self.spark, self.gold_table)
+            watermark = None if self.full_refresh else o.gold_watermark(self.spark, self.gold_table)
             self.next_gold = o.next_gold(self.silver_rows, self.gold_table, self.as_of, watermark)
             return self.next_gold.preview()
         self.gold_rows, result = self._model("revenue_gold", make, schemas.GOLD_REVENUE)
@@ -120,8 +126,7 @@ class _Build:
                 for name, n in counts.items()]
 
     def promote(self) -> list[tuple]:
-        self.next_silver.commit()
-        self.next_gold.commit()
+        commit_together([self.next_silver, self.next_gold])
         return [(PROMOTION, "success", None, None)]
 
 
@@ -133,13 +138,17 @@ class BuildRun:
     report: DataFrame
 
 
-def run_build(sources: Sources, root: str, as_of: datetime, today: date | None = None) -> BuildRun:
+def run_build(sources: Sources, root: str, as_of: datetime, today: date | None = None, *,
+              full_refresh: bool = False, raise_on_failure: bool = False) -> BuildRun:
     """Build the tables under ``root``, continuing from what they hold.
 
+    With ``full_refresh`` silver and gold are built anew from all orders, and the customer
+    history continues.  With ``raise_on_failure`` a failed check raises ``BuildFailed`` once the report is stored.
+
     ``today`` is the date that no order may lie after, by default that of ``as_of``.  The
     report is also stored, under ``<root>/reports``.
     """
-    build = _Build(sources, root, as_of, today or as_of.date())
+    build = _Build(sources, root, as_of, today or as_of.date(), full_refresh)
     spark = build.spark
     use_utc(spark)
     steps = [
@@ -165,26 +174,43 @@ def run_build(sources: Sources, root: str, as_of: datetime, today: date | None =
     sources_age = checks.load_freshness(sources.orders, sources.customers, as_of)
     report = results_report(results, sources.alert_rules).unionByName(_section(
         sources_age, "source", name=F.col("source"), status=F.col("status"), value=F.col("age_hours")))
+    if sources.landing_files is not None:
+        report = report.unionByName(_landing(checks.landing_freshness(sources.landing_files, as_of)))
     if build.gold_table.exists(spark):
         report = report.unionByName(_latest_month(build.gold_table.read(spark)))
     location = f"{root}/reports/{as_of:%Y%m%dT%H%M%S}-{run_id}"
     report.write.parquet(location)
+    failed = [node for node, status, *_ in rows if status in ("fail", "error")]
+    if failed and raise_on_failure:
+        raise BuildFailed(f"{', '.join(failed)}; see {location}")
     return BuildRun(spark.createDataFrame(rows, RESULTS_SCHEMA), spark.read.parquet(location))
 
 
-def daily_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def daily_build(spark: SparkSession, data_dir: str, root: str | None = None, **options: bool) -> DataFrame:
     """Run the scheduled build and return its health report.
 
-    ``root`` holds the tables of earlier builds; without it the build starts anew.
+    ``root`` holds the tables of earlier builds; without it the build starts anew.  ``options`` are those of ``run_build``.
     """
     use_utc(spark)
-    return run_build(read_sources(spark, data_dir), root or new_work_dir(spark, "daily"), DATA_NOW).report
+    return run_build(read_sources(spark, data_dir), root or new_work_dir(spark, "daily"), DATA_NOW, **options).report
+
+
+def refresh_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Orders and net revenue of every gold group in two states of gold; a group that one lacks has none there."""
+    sides = [rows.select(*GOLD_GRAIN, F.col("qtd_pedidos").cast("int").alias(f"pedidos_{name}"),
+                         F.col("receita_liquida").cast("decimal(18,2)").alias(f"receita_{name}"))
+             for rows, name in ((before, "antes"), (after, "depois"))]
+    # NULL groups with NULL, which a join on the columns would not do
+    whole = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy(*GOLD_GRAIN)
+    return whole.agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) if c.startswith("pedidos") else F.max(c).alias(c)
+                       for c in ("pedidos_antes", "pedidos_depois", "receita_antes", "receita_depois")])
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> Sources:
     return Sources(o.raw_orders(spark, data_dir), customers.raw_customers(spark, data_dir),
                    products.seed_dimension(spark, data_dir),
-                   read_source(spark, data_dir, "alert_rules", schemas.ALERT_RULES))
+                   read_source(spark, data_dir, "alert_rules", schemas.ALERT_RULES),
+                   read_source(spark, data_dir, "landing_files", schemas.LANDING_FILES))
 
 
 # ---------------------------------------------------------------- health report
@@ -201,6 +227,11 @@ def _latest_month(rows: DataFrame) -> DataFrame:
     return _section(rows.agg(F.max("ano_mes").alias("ano_mes")), "gold", name=F.lit("max_ano_mes"), detail=F.col("ano_mes"))
 
 
+def _landing(files: DataFrame) -> DataFrame:
+    return _section(files, "landing", name=F.col("source"), status=F.col("status"), value=F.col("age_hours"),
+                    detail=F.concat(F.col("files").cast("string"), F.lit(" files")))
+
+
 def results_report(results: DataFrame, alerts: DataFrame) -> DataFrame:
     """The result buckets of each run and its failing checks with their alerts."""
     buckets = F.explode(F.array(*[F.struct(F.lit(b.upper()).alias("name"), F.col(f"{b}_count").alias("value"))
@@ -220,5 +251,4 @@ def health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = o.silver_rows(o.stage_orders_job(spark, data_dir), DATA_NOW)
     files = checks.file_freshness(spark, data_dir)
     return (results_report(results, alerts).unionByName(_latest_month(o.latest_revenue_month(silver)))
-            .unionByName(_section(files, "landing", name=F.col("source"), status=F.col("status"), value=F.col("age_hours"),
-                                  detail=F.concat(F.col("files").cast("string"), F.lit(" files")))))
+            .unionByName(_landing(files)))

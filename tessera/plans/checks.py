@@ -123,7 +123,11 @@ BRONZE_FILE = r"^bronze/([^/]+)/[^/]+\.parquet$"
 def file_freshness(spark: SparkSession, data_dir: str, as_of: datetime = DATA_NOW) -> DataFrame:
     """Freshness gate over the bronze file inventory, per source and overall ('*')."""
     use_utc(spark)
-    files = read_source(spark, data_dir, "landing_files", schemas.LANDING_FILES)
+    return landing_freshness(read_source(spark, data_dir, "landing_files", schemas.LANDING_FILES), as_of)
+
+
+def landing_freshness(files: DataFrame, as_of: datetime) -> DataFrame:
+    """Number, newest file, age and status of each source's files, and of all."""
     counted = files.where(F.col("path").rlike(BRONZE_FILE)).select(
         F.regexp_extract("path", BRONZE_FILE, 1).alias("source"), "modified_at")
     per_source = counted.groupBy("source").agg(F.count(F.lit(1)).alias("files"),

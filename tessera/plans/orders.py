@@ -29,7 +29,7 @@ from tessera.session import DATA_NOW, FIRST_RUN, new_work_dir, use_utc
 from tessera.sources.files import (
     file_row_counts, parquet_source_scan, read_source, source_path, write_chunked_parquet,
 )
-from tessera.sources.tables import PartitionedTable, PendingWrite
+from tessera.sources.tables import PartitionedTable, PendingWrite, commit_together
 from tessera.sources.views import publish_view
 
 ORDERS = "pedidos_vendas"
@@ -47,14 +47,21 @@ def raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, ORDERS, schemas.RAW_ORDERS)
 
 
-def silver_table(path: str) -> PartitionedTable:
+def silver_table(path: str, versions: str | None = None) -> PartitionedTable:
     """Silver orders, stored partitioned by order date (a merge rewrites only touched days)."""
     return PartitionedTable(path, schemas.SILVER_ORDERS, "pedido_dia",
-                            derive=lambda: F.date_format("data_pedido", "yyyy-MM-dd"))
+                            derive=lambda: F.date_format("data_pedido", "yyyy-MM-dd"), versions=versions)
 
 
-def gold_table(path: str) -> PartitionedTable:
-    return PartitionedTable(path, schemas.GOLD_REVENUE, "ano_mes")
+def gold_table(path: str, versions: str | None = None) -> PartitionedTable:
+    return PartitionedTable(path, schemas.GOLD_REVENUE, "ano_mes", versions=versions)
+
+
+def lake_tables(root: str) -> tuple[PartitionedTable, PartitionedTable]:
+    """Silver and gold under ``root``, which change together."""
+    versions = f"{root}/versions"
+    return (silver_table(f"{root}/silver/slv_vendas__pedidos", versions),
+            gold_table(f"{root}/gold/gld_vendas__receita_mensal", versions))
 
 
 def silver_rows(staged: DataFrame, as_of: datetime) -> DataFrame:
@@ -74,9 +81,9 @@ def build_silver(raw: DataFrame, table: PartitionedTable, as_of: datetime) -> No
 
 
 def next_silver(raw: DataFrame, table: PartitionedTable, as_of: datetime,
-                lookback_days: int = SILVER_LOOKBACK_DAYS) -> PendingWrite:
-    """Silver after this run, not yet written: all of bronze at first, then orders dated inside the lookback."""
-    if not table.exists(raw.sparkSession):
+                lookback_days: int = SILVER_LOOKBACK_DAYS, full_refresh: bool = False) -> PendingWrite:
+    """Silver after this run, not yet current: all of bronze at first or on a full refresh, else the lookback's orders."""
+    if full_refresh or not table.exists(raw.sparkSession):
         return table.prepare_overwrite(silver_rows(stage_orders(raw, as_of), as_of))
     recent = lookback_filter(raw, "data_pedido", as_of, lookback_days)
     return table.prepare_merge(silver_rows(stage_orders(recent, as_of), as_of), ["pedido_id"])
@@ -145,7 +152,7 @@ def merge_gold(silver: DataFrame, table: PartitionedTable, as_of: datetime,
     """Recompute the months from the watermark on and upsert them on the grain, then check gold."""
     spark = silver.sparkSession
     watermark = gold_watermark(spark, table, months)
-    next_gold(silver, table, as_of, watermark).commit()
+    commit_together([next_gold(silver, table, as_of, watermark)])
     return GoldRun(table, gold_checks(table.read(spark)), watermark)
 
 
@@ -160,8 +167,7 @@ def refresh_gold_window(silver: DataFrame, table: PartitionedTable, as_of: datet
     if watermark is None:
         return build_gold(silver, table, as_of)
     rows = monthly_revenue(month_watermark_filter(silver, "data_pedido", watermark), as_of)
-    stored = table.read_stored(spark).where(F.col("ano_mes") >= watermark).select("ano_mes").distinct()
-    table.replace_partitions(rows, [r.ano_mes for r in stored.collect()])
+    table.replace_partitions(rows, [month for month in table.partitions(spark) if month and month >= watermark])
     return GoldRun(table, gold_checks(table.read(spark)), watermark)
 
 

@@ -2,10 +2,12 @@
 
 from datetime import date, datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera import schemas
-from tessera.plans import build
+from tessera.operators.history import VersionColumns
+from tessera.plans import build, customers
 from tessera.plans import orders as o
 from tessera.session import new_work_dir
 
@@ -28,8 +30,7 @@ def _status(run):
 
 
 def _tables(spark, root):
-    tables = [o.silver_table(f"{root}/silver/slv_vendas__pedidos"), o.gold_table(f"{root}/gold/gld_vendas__receita_mensal")]
-    return [sorted(map(str, t.read(spark).collect())) if t.exists(spark) else None for t in tables]
+    return [sorted(map(str, t.read(spark).collect())) if t.exists(spark) else None for t in o.lake_tables(root)]
 
 
 def test_builds_continue_warn_and_block(spark):
@@ -40,7 +41,7 @@ def test_builds_continue_warn_and_block(spark):
     second = build.run_build(_sources(spark, [_order(2, 10, 8.0, "DEVOLVIDO"), _order(3, 10, 1.0, customer="C2")]), root, DAY2)
     states = _status(second)
     assert states["check_negative_revenue"] == "warn" and states["promotion"] == "success"
-    silver = {r.pedido_id: r for r in o.silver_table(f"{root}/silver/slv_vendas__pedidos").read(spark).collect()}
+    silver = {r.pedido_id: r for r in o.lake_tables(root)[0].read(spark).collect()}
     assert {k: float(r.valor_total) for k, r in silver.items()} == {"P1": 5.0, "P2": 8.0, "P3": 1.0}
     failing = second.report.where("section = 'failing'").collect()
     assert [(r.name, r.status, r.detail.split(":")[0]) for r in failing] == [("assert_revenue_not_negative", "WARN", "negative")]
@@ -78,3 +79,42 @@ def test_window_refresh_leaves_no_stale_group(spark):
         o.refresh_gold_window(silver.read(spark), gold, DAY2)
         rows = gold.read(spark).select("ano_mes", F.col("receita_bruta").cast("double")).collect()
         assert sorted(map(tuple, rows), key=str) == [("2026-03", 12.0), (None, 1.0)]
+
+
+def test_a_full_refresh_takes_up_late_orders_and_failures_can_raise(spark):
+    root = new_work_dir(spark, "builds")
+    first = [_order(1, 1, 5.0)]
+    late = [*first, _order(2, 2, 7.0, loaded=DAY2), _order(3, 11, 1.0, loaded=DAY2)]  # the second is dated before the lookback
+    sources = _sources(spark, first)
+    sources.landing_files = spark.createDataFrame([("bronze/pedidos/a.parquet", 9, DAY1)], schemas.LANDING_FILES)
+    run = build.run_build(sources, root, DAY1)
+    assert {(r.name, r.status, r.value) for r in run.report.where("section = 'landing'").collect()} == {("pedidos", "OK", 0.0), ("*", "OK", 0.0)}
+    sources.orders = _sources(spark, late).orders
+    build.run_build(sources, root, DAY3)
+    silver, gold = o.lake_tables(root)
+    assert {r.pedido_id for r in silver.read(spark).collect()} == {"P1", "P3"}
+    before = gold.read(spark)
+    build.run_build(sources, root, DAY3, full_refresh=True, raise_on_failure=True)
+    assert {r.pedido_id for r in silver.read(spark).collect()} == {"P1", "P2", "P3"}
+    changes = build.refresh_changes(before, gold.read(spark)).collect()
+    assert [(r.ano_mes, r.pedidos_antes, r.pedidos_depois, float(r.receita_antes), float(r.receita_depois)) for r in changes] == \
+        [("2026-03", 2, 3, 6.0, 13.0)]
+    # no extract is newer, so the refresh leaves the customer history as it was
+    kept = customers.customer_history(spark, sources.customers.limit(0), f"{root}/snapshots/slv_clientes_snapshot", VersionColumns.prefixed("dbt_"),
+                                      masked=True, hard_deletes=True).read(spark)
+    assert sorted((r.cliente_id, r.dbt_valid_to) for r in kept.collect()) == [("C1", None), ("C2", None)]
+    after = _tables(spark, root)
+    sources.orders = _sources(spark, [_order(4, 11, -1.0)]).orders
+    with pytest.raises(build.BuildFailed, match="between_valor_total"):
+        build.run_build(sources, root, DAY3, full_refresh=True, raise_on_failure=True)
+    assert _tables(spark, root) == after
+    # four builds left a report each, the failed one included
+    assert spark.read.parquet(f"{root}/reports/*").where("name = 'ERROR'").count() == 4
+
+
+def test_refresh_changes_match_missing_groups(spark):
+    schema = "ano_mes string, canal_venda string, cliente_sk string, qtd_pedidos bigint, receita_liquida decimal(18,2)"
+    before = spark.createDataFrame([("2026-01", None, "a", 1, None), ("2026-01", "x", "b", 2, None)], schema)
+    after = spark.createDataFrame([("2026-01", None, "a", 3, None), (None, "x", "b", 4, None)], schema)
+    found = {tuple(r)[:5] for r in build.refresh_changes(before, after).collect()}
+    assert found == {("2026-01", None, "a", 1, 3), ("2026-01", "x", "b", 2, 0), (None, "x", "b", 0, 4)}
