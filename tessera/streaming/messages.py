@@ -94,8 +94,8 @@ def parse_messages(records: DataFrame, as_of: datetime | None = None) -> DataFra
     are NULL when the value is absent, null or not an object.  Internal
     columns (prefixed ``_m_``) keep what validation and enrichment need.
     """
-    body = F.try_parse_json(F.col("body"))
-    parsed = records.withColumn("_m_body", body).where(is_object(F.col("_m_body")))
+    # a filter on parsed fields is not moved below an explode, so each body is parsed once however many fields it looks at
+    parsed = records.select("*", F.explode(F.array(F.try_parse_json("body"))).alias("_m_body")).where(is_object(F.col("_m_body")))
     b = F.col("_m_body")
     value = F.when(is_object(vget(b, "$.value")), vget(b, "$.value"))
     ts_text = text(b, "timestamp")
