@@ -2,6 +2,7 @@
 
 import io
 import json
+import re
 from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
@@ -87,9 +88,12 @@ def test_messages_are_parsed_once_with_their_defaults(spark):
     checked = events.validation(parsed)
     assert {r.path[-6]: r.reasons for r in checked.collect()} == {"5": [], "6": ["bad_event_ts", "bad_event_type", "bad_payload", "missing_event_id"]}
     plan = io.StringIO()
+    fields = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", 10_000)  # else the plan leaves expressions out
     with redirect_stdout(plan):
         events.rejected_rows(checked).explain()
-    assert plan.getvalue().count("parse_json") == 1
+    spark.conf.set("spark.sql.debug.maxToStringFields", fields)
+    assert len(re.findall("(?i)parse_?json", plan.getvalue())) == 1
 
 
 def test_written_messages_can_be_replayed(spark):
