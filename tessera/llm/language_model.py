@@ -23,17 +23,18 @@ from __future__ import annotations
 
 import os
 import pickle
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.grams import run_sums
-from tessera.llm.textbytes import text_chunks, word_hashes
+from tessera.llm.textbytes import mix, text_chunks, word_hashes
 from tessera.session import new_work_dir
 from tessera.sources.tables import cut_lineage
 
@@ -43,6 +44,7 @@ END = 1  # hash of the end token
 UNSEEN_WEIGHT = 2.0  # count given to what has not been seen after a context
 _FEWEST_PARTS = 8
 _PART_TOKENS = 1 << 24  # training tokens for each part of a level
+_COUNTED_TOKENS = 1 << 21  # tokens counted at once, before and after the shuffle
 _STEPS = 24.0  # quantisation steps for a factor of ten
 _ONES = np.array([bin(b).count("1") for b in range(256)], np.uint8)
 # place of the k-th one in each byte
@@ -227,15 +229,78 @@ def tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield first, hashes, begins
 
 
-def _counted(*keys: np.ndarray) -> pa.RecordBatch:
-    """Each distinct combination of ``keys`` with the number of times it occurs."""
-    order = np.lexsort(keys[::-1]) if len(keys) > 1 else np.argsort(keys[0])
+def _summed(keys: list[np.ndarray], counts: np.ndarray | None = None) -> list[np.ndarray]:
+    """Each distinct combination of ``keys`` in ascending order, then its summed ``counts`` (1 each by default)."""
+    order = np.lexsort(keys[::-1])
     keys = [key[order] for key in keys]
     new = np.ones(len(order), bool)
     new[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
-    counts = np.diff(np.append(np.flatnonzero(new), len(order)))
-    names = ["key"] if len(keys) == 1 else ["context", "key"]
-    return pa.RecordBatch.from_arrays([*(pa.array(key[new].view(np.int64)) for key in keys), pa.array(counts)], [*names, "n"])
+    first = np.flatnonzero(new)
+    sums = np.diff(np.append(first, len(order))) if counts is None else np.add.reduceat(counts[order], first) if len(first) else first
+    return [*(key[new] for key in keys), sums]
+
+
+def _packed(context: np.ndarray, word: np.ndarray, counts: np.ndarray) -> bytes:
+    """Sequences in ascending order with their counts, in few bytes: steps between contexts are small, and so are most counts."""
+    columns = [_narrow(column) for column in (np.diff(context, prepend=0), word, counts)]
+    # bytes of equal weight lie together, so those that are always 0 take no space
+    return zlib.compress(pickle.dumps([(c.dtype.str, c.view(np.uint8).reshape(len(c), -1).T.tobytes()) for c in columns]), 1)
+
+
+def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The (context, word, counts) of all packed sequences in ``column``, one after another."""
+    found = []
+    for packed in column:
+        step, word, counts = (np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+                              for kind, data in pickle.loads(zlib.decompress(packed.as_py())))
+        found.append((np.cumsum(step, dtype=np.int64), word.astype(np.int64), counts.astype(np.int64)))
+    return [np.concatenate(columns) for columns in zip(*found)]
+
+
+def _dealt(name: str, number: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """One packed row for each ``number``."""
+    order = np.argsort(number, kind="stable")
+    edges = np.flatnonzero(np.diff(number[order], prepend=-1))
+    rows = [_packed(*(column[at] for column in columns)) for at in np.split(order, edges[1:])] if len(order) else []
+    return pa.RecordBatch.from_arrays([pa.array(number[order][edges].astype(np.int32)), pa.array(rows, pa.binary())], [name, "packed"])
+
+
+def count_sequences(texts: DataFrame, find: Callable[[], Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]],
+                    total: int, bits: int) -> DataFrame:
+    """(part, packed): the (context, word) that occur often enough in the column ``text``, by the last ``bits`` of the context.
+
+    ``find`` gives, in a task, the function from token hashes and text begins to both ids.  Tasks
+    count what they read, then equal sequences meet in one of many small shares.
+    """
+    shares = max(_FEWEST_PARTS, total // _COUNTED_TOKENS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids_of, held, size = find(), [], 0
+
+        def report() -> pa.RecordBatch:
+            context, word, counts = _summed([np.concatenate(side) for side in zip(*held)])
+            share = mix(context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64)) % np.uint64(shares)
+            return _dealt("share", share.astype(np.int64), [context, word, counts])
+
+        for batch in batches:
+            for _, hashes, begins in tokens(batch.column(0)):
+                held.append(ids_of(hashes, begins))
+                size += len(held[-1][0])
+                if size > _COUNTED_TOKENS:
+                    yield report()
+                    held, size = [], 0
+        if held:
+            yield report()
+
+    def keep(table: pa.Table) -> pa.Table:
+        *keys, counts = _unpacked(table["packed"])
+        columns = _summed(keys, counts)
+        often = columns[2] >= LEAST
+        columns = [column[often] for column in columns]
+        return pa.Table.from_batches([_dealt("part", columns[0] & ((1 << bits) - 1), columns)])
+
+    return (texts.select("text").mapInArrow(count, "share int, packed binary")
+            .groupBy("share").applyInArrow(keep, "part int, packed binary"))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -243,23 +308,21 @@ def count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, hashes, _ in tokens(batch.column(0)):
-                yield _counted(hashes)
+                found, counts = _summed([hashes])
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["key", "n"])
 
     return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _share_level(files: TrieFiles, counted: DataFrame, part: Column,
-                 build: Callable[..., list[np.ndarray]]) -> TrieFiles:
-    """Have tasks ``build`` the parts of a level from its keys and counts, and every executor fetch them."""
+def _share_level(files: TrieFiles, parts: DataFrame, build: Callable[[int, pa.Table], list[np.ndarray]]) -> TrieFiles:
+    """Have tasks ``build`` the parts of a level from the rows of each ``part``, and every executor fetch them."""
     def pack(table: pa.Table) -> pa.Table:
         number = table["part"][0].as_py()
-        columns = [table[name].to_numpy() for name in table.column_names if name != "part"]
-        return pa.table({"data": pa.array([pack_part(number, build(number, *columns))], pa.binary())})
+        return pa.table({"data": pa.array([pack_part(number, build(number, table))], pa.binary())})
 
-    spark = counted.sparkSession
+    spark = parts.sparkSession
     folder = new_work_dir(spark, "model")
-    parts = (counted.where(F.col("n") >= LEAST).withColumn("part", part.cast("int"))
-             .groupBy("part").applyInArrow(pack, "data binary"))
+    parts = parts.groupBy("part").applyInArrow(pack, "data binary")
     # a text file takes the bytes as they are, with a line end after each part
     parts.select(F.col("data").cast("string")).write.text(folder, compression="none", lineSep="\n")
     paths = spark.read.text(folder).inputFiles()
@@ -269,13 +332,13 @@ def _share_level(files: TrieFiles, counted: DataFrame, part: Column,
 
 
 def _narrow(counts: np.ndarray) -> np.ndarray:
-    return counts.astype(np.min_scalar_type(int(counts.max())))
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
 
 
-def _word_part(number: int, keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    hashes = keys.view(np.uint64)
+def _word_part(number: int, rows: pa.Table) -> list[np.ndarray]:
+    hashes = rows["key"].to_numpy().view(np.uint64)
     place = np.argsort(hashes)
-    return [hashes[place], _narrow(counts[place])]
+    return [hashes[place], _narrow(rows["n"].to_numpy()[place])]
 
 
 def train_trie(texts: DataFrame, words: DataFrame, total: int, distinct: int, order: int = ORDER) -> TrieFiles:
@@ -290,24 +353,26 @@ def train_trie(texts: DataFrame, words: DataFrame, total: int, distinct: int, or
     size = total + distinct + 1
     rare_types = distinct - n_kept + 1
     files = _share_level(TrieFiles(bits, size, (total - sum_kept + rare_types) / rare_types / size),
-                         words, F.pmod("key", parts), _word_part)
+                         words.where(F.col("n") >= LEAST).withColumn("part", F.pmod("key", parts).cast("int")), _word_part)
     for level in range(order - 1):
-        def count(batches: Iterator[pa.RecordBatch], files: TrieFiles = files) -> Iterator[pa.RecordBatch]:
+        def find(files: TrieFiles = files) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
             trie = Trie(files)
-            for batch in batches:
-                for _, hashes, begins in tokens(batch.column(0)):
-                    found = word = trie.word_ids(hashes)
-                    for below in range(len(trie.levels)):
-                        found = trie.follow(below, trie.contexts(found, begins[:-1]), word)[0]
-                    context = trie.contexts(found, begins[:-1])
-                    # what occurs often enough ends in a shorter sequence that does, too
-                    both = (context >= 0) & (found >= 0)
-                    yield _counted(context[both], word[both])
-
-        def build(number: int, context: np.ndarray, word: np.ndarray, counts: np.ndarray, files: TrieFiles = files,
-                  last: bool = level == order - 2) -> list[np.ndarray]:
+
+            def ids_of(hashes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                found = word = trie.word_ids(hashes)
+                for below in range(len(trie.levels)):
+                    found = trie.follow(below, trie.contexts(found, begins[:-1]), word)[0]
+                context = trie.contexts(found, begins[:-1])
+                # what occurs often enough ends in a shorter sequence that does, too
+                both = (context >= 0) & (found >= 0)
+                return context[both], word[both]
+
+            return ids_of
+
+        def build(number: int, rows: pa.Table, files: TrieFiles = files, last: bool = level == order - 2) -> list[np.ndarray]:
             trie = Trie(files)
             below = (trie.words, *trie.levels)[-1]
+            context, word, counts = _unpacked(rows["packed"])
             place = np.lexsort((word, context))
             context, word, counts = context[place] >> bits, word[place], counts[place]
             whole = below.counts(np.arange(number, len(below), 1 << bits)) + UNSEEN_WEIGHT
@@ -317,9 +382,7 @@ def train_trie(texts: DataFrame, words: DataFrame, total: int, distinct: int, or
             return [word.astype(np.min_scalar_type(n_kept)), counts[:0] if last else _narrow(counts), quantise(counts / whole[context]),
                     quantise((whole - kept) / whole), pointers.low, pointers.bits, pointers.ahead]
 
-        found = (texts.select("text").mapInArrow(count, "context long, key long, n long")
-                 .groupBy("context", "key").agg(F.sum("n").alias("n")))
-        files = _share_level(files, found, F.pmod("context", parts), build)
+        files = _share_level(files, count_sequences(texts, find, total, bits), build)
     return files
 
 
