@@ -115,8 +115,8 @@ def landed_events_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 PRODUCT_DETAILS = ["sku_produto", "nome_produto", "categoria", "fabricante", "preco_unitario"]
 
 
-def current_products(register: DataFrame, events: DataFrame) -> DataFrame:
-    """The product register with the latest details, active flag and stock that valid events give.
+def product_states(register: DataFrame, events: DataFrame) -> DataFrame:
+    """The product register with the latest details, active flag and stock (and its time) that valid events give.
 
     Latest is by event time, then path, so neither late nor repeated events change the result.
     """
@@ -133,7 +133,12 @@ def current_products(register: DataFrame, events: DataFrame) -> DataFrame:
                for c in PRODUCT_DETAILS]
     return known.join(latest, "produto_id", "full_outer").select(
         "produto_id", *details, F.coalesce("state.ativo", F.lit(True)).alias("ativo"),
-        F.col("stock.estoque").alias("estoque"), F.col("event.at").alias("atualizado_em"))
+        F.col("stock.estoque").alias("estoque"), F.col("event.at").alias("atualizado_em"), F.col("stock.at").alias("estoque_em"))
+
+
+def current_products(register: DataFrame, events: DataFrame) -> DataFrame:
+    """The silver product table: ``product_states`` without the time of the stock count."""
+    return product_states(register, events).drop("estoque_em")
 
 
 def landed_products_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

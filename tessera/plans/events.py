@@ -13,6 +13,7 @@ from tessera.sources.files import read_source
 from tessera.sources.tables import cut_lineage
 from tessera.streaming import dedup, events, landing
 from tessera.streaming import log as mlog
+from tessera.streaming.compaction import CompactedLanding
 from tessera.streaming.messages import message_rows, parse_messages
 
 MESSAGES = "event_messages"
@@ -130,6 +131,24 @@ def event_landing_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read_landed(spark, paths.landing)
 
 
+def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the landed files per hour while the stream is under way and again at its end; files per hour before and after.
+
+    Between the merges the stream goes on from its checkpoint and adds late events to merged hours, too.
+    """
+    work, paths = _landing_paths(spark, "compaction", LANDING_GROUP)
+    landed = CompactedLanding(paths.landing, f"{work}/bronze/streaming-merged/{LANDING_GROUP}")
+    landing.write_log_segments(raw_messages(spark, data_dir), paths.log)
+    landing.stop_after_batches(landing.start_landing(spark, paths, once=False, interval_s=1)[-1], batches=2)
+    landed.compact(spark)
+    landing.run_to_end(landing.start_landing(spark, paths))
+    before = cut_lineage(landed.hours(spark).select(F.struct("event_date", "event_hour").alias("hour"), F.col("files").alias("arquivos_antes")))
+    landed.compact(spark)
+    after = landed.hours(spark).withColumn("hour", F.struct("event_date", "event_hour"))
+    return after.join(before, "hour").select("event_date", "event_hour", F.col("rows").alias("linhas"),
+                                             F.col("files").alias("arquivos"), "arquivos_antes")
+
+
 def event_landing_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land only valid events, CPFs masked; rejected messages go to a quarantine with reasons."""
     work, paths = _landing_paths(spark, "validated", LANDING_GROUP)
