@@ -1,14 +1,15 @@
 """Find benchmark passages in documents by winnowed fingerprints.
 
 A window is ``WINDOW`` consecutive words of a benchmark item, or a whole shorter
-item.  Every run of ``GRAM`` words in a window is hashed and the lowest hash is the
-window's fingerprint.  Documents and benchmark meet on fingerprints; a hit is then
-extended to the window's full length by the hash of all its words.  So each shared
-run of at least ``WINDOW`` words is found, wherever it begins.
+item.  Every run of ``GRAM`` words is hashed and the lowest hash in a window is the
+window's fingerprint, which mostly serves several windows in a row.  Documents and
+benchmark meet on these few fingerprints alone; each hit is then extended word by word
+on both sides and counts if it covers a window.  So each shared run of at least
+``WINDOW`` words is found, wherever it begins.
 
 Words are runs of ASCII letters, digits and all non-ASCII characters, with A-Z
 lower-cased.  NULL or wordless texts have no words and no hits, wordless items no
-windows.  Repeated documents each keep their row; NULL item ids are left out.
+windows.  Repeated documents each keep their row; items with a NULL id count but are not named.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from tessera.sources.tables import cut_lineage
 
 WINDOW = 10
 GRAM = 5
-MOST_BROADCAST_WINDOWS = 200_000
+MOST_BROADCAST = 200_000
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -39,62 +40,104 @@ def _run(codes: str, at: Column, length: int) -> Column:
     return F.xxhash64(*[F.get(codes, at + i) for i in range(length)])
 
 
-def _fingerprint(codes: str, at: Column, length: int) -> Column:
-    """The lowest hash of all runs of ``GRAM`` words (or all of a shorter window)."""
-    gram = min(GRAM, length)
-    grams = [_run(codes, at + i, gram) for i in range(length - gram + 1)]
-    return F.least(*grams) if len(grams) > 1 else grams[0]
+def _gram(length: int) -> int:
+    return min(GRAM, length)
 
 
-def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """(length, fingerprint, window, items): each distinct window and the ids of the items it occurs in.
+def _fingerprints(coded: DataFrame, length: int, first: Column | int = 0) -> DataFrame:
+    """One row per fingerprint of ``coded`` (codes and other columns) for windows of ``length`` words, with its ``place``.
 
-    Items without an id count like others, but no list can name them.
+    A window's fingerprint is its leftmost lowest gram.  Windows side by side mostly share it, and only
+    the first of them keeps it.  Windows begin at ``first``; one at -1 stands for the text itself.
+    """
+    gram = _gram(length)
+    grams = length - gram + 1
+    at = F.col("at")
+    rows = (coded.select("*", F.explode(F.sequence(F.lit(first), F.greatest(F.size("codes") - length, F.lit(first)))).alias("at"))
+            .where((at < 0) | (at + length <= F.size("codes"))))
+    hashes = {f"h{i}": _run("codes", at + i, gram) for i in range(-1, grams)}
+    rows = rows.withColumns(hashes)
+    lowest = F.least(*[F.col(f"h{i}") for i in range(grams)]) if grams > 1 else F.col("h0")
+    rows = rows.withColumn("fingerprint", lowest)
+    place = F.lit(grams - 1)
+    for i in reversed(range(grams - 1)):
+        place = F.when(F.col(f"h{i}") == F.col("fingerprint"), i).otherwise(place)
+    rows = rows.withColumn("place", F.when(at < 0, at).otherwise(at + place))
+    # the window before had another one if this gram is new or the gram that left was as low
+    fresh = (at <= 0) | (F.col("place") == at + grams - 1) | (F.col("h-1") <= F.col("fingerprint"))
+    return rows.where(fresh).drop("at", *hashes)
+
+
+def benchmark_fingerprints(benchmark: DataFrame) -> DataFrame:
+    """(length, fingerprint, around, items): the fingerprints of all items, the words around them, and the items' ids.
+
+    ``around`` holds as many words on both sides as a window with this fingerprint can have,
+    NULL beyond the item's ends.  Items without an id count like others, but no list can name them.
     """
     coded = benchmark.select("item_id", word_codes(F.col("text")).alias("codes")) \
         .where(F.size("codes") > 0)
     found = None
     for length in range(1, WINDOW + 1):
         here = coded.where(F.size("codes") == length if length < WINDOW else F.size("codes") >= WINDOW)
-        at = F.explode(F.sequence(F.lit(0), F.size("codes") - length))
-        windows = here.select("item_id", "codes", at.alias("at")).select(
-            "item_id", F.lit(length).alias("length"), _fingerprint("codes", F.col("at"), length).alias("fingerprint"),
-            _run("codes", F.col("at"), length).alias("window"))
-        found = windows if found is None else found.unionByName(windows)
-    return found.groupBy("length", "fingerprint", "window").agg(
+        beside = length - _gram(length)
+        around = F.array(*[F.get("codes", F.col("place") + i) for i in range(-beside, length)])
+        rows = _fingerprints(here, length).select("item_id", F.lit(length).alias("length"), "fingerprint", around.alias("around"))
+        found = rows if found is None else found.unionByName(rows)
+    return found.groupBy("length", "fingerprint", "around").agg(
         F.collect_set(F.col("item_id").cast("string")).alias("items"))
 
 
+def _extended(length: int) -> Column:
+    """The places of the words that a document shares with an item around a common fingerprint.
+
+    NULL if they are fewer than a window has, or if only the hashes of the grams are equal.
+    """
+    gram = _gram(length)
+    beside = length - gram
+
+    def same(i: int) -> Column:
+        return F.coalesce(F.get("near", F.lit(beside + i)) == F.get("around", F.lit(beside + i)), F.lit(False))
+
+    def reach(places: range) -> Column:
+        """How many of ``places`` are equal before the first that is not."""
+        reached = F.lit(len(places))
+        for n, i in reversed(list(enumerate(places))):
+            reached = F.when(same(i), reached).otherwise(n)
+        return reached
+
+    left, right = reach(range(-1, -beside - 1, -1)), reach(range(gram, length))
+    return F.when(reach(range(gram)) + left + right >= length,
+                  F.sequence(F.col("place") - left, F.col("place") + gram + right - 1))
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, keys: list[str]) -> DataFrame:
     """``keys``, n_words, n_hit and item_ids (sorted) for each row of ``documents``.
 
-    ``keys`` must tell the rows apart.  The benchmark's windows are broadcast if
-    there are at most ``MOST_BROADCAST_WINDOWS``; more are joined by shuffle.
+    ``keys`` must tell the rows apart.  The benchmark's fingerprints are broadcast if they and the ids
+    in their lists are at most ``MOST_BROADCAST`` together; more are joined by shuffle.
     """
-    windows = cut_lineage(benchmark_windows(benchmark))
-    lengths = {row["length"]: row["count"] for row in windows.groupBy("length").count().collect()}
-    few = sum(lengths.values()) <= MOST_BROADCAST_WINDOWS
+    known = cut_lineage(benchmark_fingerprints(benchmark))
+    sizes = {row["length"]: row["n"] for row in known.groupBy("length").agg(F.sum(F.size("items") + 1).alias("n")).collect()}
+    few = sum(sizes.values()) <= MOST_BROADCAST
     coded = documents.select(*keys, word_codes(F.col("text")).alias("codes"))
     found = None
-    for length in sorted(lengths) or [WINDOW]:
+    for length in sorted(sizes) or [WINDOW]:
         # place -1 stands for the document itself, so that one without hits keeps a row
-        first = -1 if found is None else 0
-        last = F.greatest(F.size("codes") - length, F.lit(first))
-        at = F.col("at")
-        rows = (coded.select(*keys, "codes", F.explode(F.sequence(F.lit(first), last)).alias("at"))
-                .where((at < 0) | (at + length <= F.size("codes")))
-                .select(*keys, F.size("codes").alias("n_words"), "at",
-                        F.when(at >= 0, _fingerprint("codes", at, length)).otherwise(F.xxhash64(*keys)).alias("fingerprint"),
-                        F.when(at >= 0, _run("codes", at, length)).alias("window")))
-        same = windows.where(F.col("length") == length).drop("length")
-        hits = rows.join(F.broadcast(same) if few else same, ["fingerprint", "window"], "left") \
-            .where(F.col("items").isNotNull() | (at < 0))
-        hits = hits.select(*keys, "n_words", "items", F.when(at >= 0, F.sequence(at, at + length - 1)).alias("places"))
+        rows = _fingerprints(coded, length, -1 if found is None else 0)
+        own = F.col("place") < 0
+        beside = length - _gram(length)
+        near = F.array(*[F.get("codes", F.col("place") + i) for i in range(-beside, length)])
+        rows = rows.select(*keys, F.size("codes").alias("n_words"), "place", near.alias("near"),
+                           F.when(own, F.xxhash64(*keys)).otherwise(F.col("fingerprint")).alias("fingerprint"))
+        same = known.where(F.col("length") == length).drop("length")
+        hits = rows.join(F.broadcast(same) if few else same, "fingerprint", "left").where(F.col("items").isNotNull() | own)
+        hits = hits.select(*keys, "n_words", "items", "place", F.when(~own, _extended(length)).alias("places")).where(F.col("places").isNotNull() | own)
         found = hits if found is None else found.unionByName(hits)
+    shared = F.col("places").isNotNull()
     return found.groupBy(*keys).agg(
         F.max("n_words").cast("long").alias("n_words"),
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.when(shared, F.col("items")))))).alias("item_ids"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
