@@ -117,7 +117,7 @@ def hourly_sales(events: DataFrame, products: DataFrame) -> DataFrame:
 def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order events of the log into a table and report sales per hour and category from it."""
     work = new_work_dir(spark, "hourly-sales")
-    landing.write_log_segments(raw_messages(spark, data_dir), f"{work}/log")
-    events = order_events(parse_messages(landing.read_log_stream(spark, f"{work}/log", batch_messages=5000), DATA_NOW))
+    landing.write_log(raw_messages(spark, data_dir), f"{work}/log")
+    events = order_events(parse_messages(landing.read_log_stream(spark, f"{work}/log"), DATA_NOW))
     landing.run_to_end([dedup.start_copies(events, f"{work}/silver/order_events", f"{work}/checkpoints/order_events")])
     return hourly_sales(dedup.read_kept(spark, f"{work}/silver/order_events", events.schema), raw_products(spark, data_dir))

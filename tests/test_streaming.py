@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tessera.plans import events as ev
-from tessera.session import DATA_NOW
+from tessera.session import DATA_NOW, new_work_dir
 from tessera.streaming import dedup, landing
 from tessera.streaming.events import landed_rows, validation
 from tessera.streaming.messages import parse_messages
@@ -58,6 +58,23 @@ def test_stream_dedup_matches_brute_force(spark, data_root):
     assert Counter(got.path) == Counter(want)
 
 
+def _log(spark, n):
+    """Made-up order messages, one per second."""
+    body = F.format_string('{"offset": %d, "value": {"event_id": "e%d", "event_ts": "2026-06-01T00:00:00Z"}}', "id", "id")
+    return spark.range(0, n, 1, 1).select(F.format_string("pedidos/partition_0/%012d.json", "id").alias("path"), body.alias("body"),
+                                          F.timestamp_seconds("id").alias("_file_modified_at"))
+
+
+def test_copies_are_streamed_in_batches_by_size(spark):
+    work = new_work_dir(spark, "copies")
+    landing.write_log(_log(spark, 12000), f"{work}/log")
+    messages = parse_messages(landing.read_log_stream(spark, f"{work}/log"), DATA_NOW).select(*dedup.KEPT_COLUMNS, "timestamp")
+    query = dedup.start_copies(messages, f"{work}/copies", f"{work}/checkpoint")
+    landing.run_to_end([query])
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [12000]
+    assert dedup.read_kept(spark, f"{work}/copies", messages.schema).count() == 12000
+
+
 def test_empty_log_batch_writes_nothing(spark):
     work = tempfile.mkdtemp(dir="/tmp")
     empty = spark.createDataFrame([], "path string, body string, _file_modified_at timestamp")
