@@ -65,6 +65,18 @@ def _log(spark, n):
                                           F.timestamp_seconds("id").alias("_file_modified_at"))
 
 
+def test_group_members_share_the_log_in_small_batches(spark):
+    work = new_work_dir(spark, "members")
+    paths = landing.LandingPaths(f"{work}/log", f"{work}/landing", f"{work}/checkpoint")
+    landing.write_log_segments(_log(spark, 3500), paths.log)
+    queries = landing.start_landing(spark, paths)
+    landing.run_to_end(queries)
+    batches = [[p["numInputRows"] for p in q.recentProgress if p["numInputRows"]] for q in queries]
+    assert sorted(sum(batches, [])) == [500, 1000, 1000, 1000]
+    assert sum(1 for member in batches if member) == 4
+    assert sorted(r._offset for r in landing.read_group(spark, paths.landing).collect()) == list(range(3500))
+
+
 def test_copies_are_streamed_in_batches_by_size(spark):
     work = new_work_dir(spark, "copies")
     landing.write_log(_log(spark, 12000), f"{work}/log")
