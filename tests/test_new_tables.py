@@ -11,6 +11,7 @@ from tessera import schemas
 from tessera.operators.staging import stage_orders
 from tessera.plans import forecasts, tokenization
 from tessera.plans import orders as o
+from tessera.plans.events import landing_compaction
 from tessera.session import DATA_NOW, new_work_dir
 from tessera.streaming.compaction import CompactedLanding
 
@@ -89,6 +90,16 @@ def test_merged_landing_files_hold_each_row_once(spark, monkeypatch):
     assert files() == {"00": 1, "01": 1, None: 1} and ids() == Counter(f"e{i}" for i in range(61))
 
 
+def test_stream_adds_to_merged_hours(spark, tmp_path):
+    start = datetime(2026, 6, 1, tzinfo=timezone.utc)
+    # made-up messages
+    body = '{"offset": %d, "value": {"event_id": "e%d", "event_ts": "2026-06-01T00:00:00Z"}}'
+    rows = [(f"pedidos/partition_0/{i:012d}.json", body % (i, i), start + timedelta(minutes=i)) for i in range(40)]
+    spark.createDataFrame(rows, schemas.EVENT_MESSAGES).write.parquet(f"{tmp_path}/event_messages.parquet")
+    hour = landing_compaction(spark, str(tmp_path)).collect()
+    assert [(r.linhas, r.arquivos) for r in hour] == [(40, 1)] and hour[0].arquivos_antes > 1
+
+
 def test_tokens_replace_cpfs_everywhere_and_stay_the_same(spark):
     at = datetime(2026, 1, 1, tzinfo=timezone.utc)
     cpfs = ["123.456.789-09", "12345678909", "99", None]  # made-up numbers
