@@ -157,6 +157,35 @@ def test_similar_lines_of_one_template_are_linked(spark):
     assert sorted(r.doc_id for r in found) == list(range(0, 120, 2))
 
 
+def test_a_family_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    order = random.Random(10)
+    text = [" ".join(order.choice(VOCABULARY) for _ in range(40)) for _ in range(2)]
+    lines = []
+    for i in range(400):  # made-up copies, edited at up to 12 places
+        line = list(text[i % 2])
+        for _ in range(order.randrange(1, 13)):
+            line[order.randrange(len(line))] = order.choice("0123456789")
+        lines.append("".join(line))
+    lines = sorted(set(lines))
+    sets = [{line.encode()[i:i + 8] for i in range(len(line.encode()) - 7)} for line in lines]
+    similar = {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if len(a & b) >= 0.8 * len(a | b)}
+    compare, compared = line_dedup._compare, []
+
+    def counted(pairs, texts):
+        compared.append(pairs.count())
+        return compare(pairs, texts)
+
+    monkeypatch.setattr(line_dedup, "_compare", counted)
+    rows = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    found = {(r.src, r.dst) for r in line_dedup.similar_lines(rows).collect()}
+    assert found <= similar and sum(compared) < 10 * len(lines)
+    group = list(range(len(lines)))
+    for _ in lines:
+        for a, b in found:
+            group[a] = group[b] = min(group[a], group[b])
+    assert sum(group[a] == group[b] for a, b in similar) >= 0.99 * len(similar)
+
+
 def test_rare_shingles_bring_all_similar_lines_together(spark):
     order = random.Random(9)
     lines = ["".join(order.choices("ab", k=order.randrange(8, 60))) for _ in range(40)]
