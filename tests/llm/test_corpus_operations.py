@@ -363,3 +363,15 @@ def test_lines_are_linked_as_by_brute_force(spark):
         for a, b in found:
             group[a] = group[b] = min(group[a], group[b])
     assert sum(group[a] == group[b] for a, b in similar) >= 0.9 * len(similar)
+
+
+def test_components_of_lines_follow_from_their_links(spark):
+    order = random.Random(13)
+    template = "".join(order.choices("abcdefghijklmnopqrstuvwxyz ", k=130))
+    lines = ["a line that is like no other one in here"]
+    for _ in range(40):  # made-up names in one template, each in three spellings
+        name = "".join(order.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=20))
+        lines += [name + template + end for end in "xyz"]
+    rows = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    found = {r.line_id: r.component for r in line_dedup.line_components(rows).collect()}
+    assert found == {i: i - (i - 1) % 3 for i in range(1, 121)}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera import schemas
 from tessera.operators.dedup import latest_per_key
+from tessera.operators import entity
 from tessera.operators.entity import resolve_entities
 from tessera.operators.groups import with_group_values
 from tessera.operators.history import HistoryTable, VersionColumns, snapshot_run
@@ -187,3 +188,17 @@ def test_group_values_reach_every_row_of_large_and_small_groups(spark):
     for k, i in rows.where("k is not null").collect():
         want.setdefault(k, []).append(i)
     assert sorted(map(tuple, found.collect())) == sorted((k, i, min(ids), len(ids)) for k, ids in want.items() for i in ids)
+
+
+def test_component_search_stops_when_all_links_are_stars(spark, monkeypatch):
+    cut, rounds = entity.cut_lineage, []
+    monkeypatch.setattr(entity, "cut_lineage", lambda df: rounds.append(1) or cut(df))
+
+    def components(pairs):
+        links = spark.createDataFrame(pairs, "src long, dst long")
+        nodes = links.select(F.explode(F.array("src", "dst")).alias("node"))
+        return {r.node: r.component for r in entity.connected_components(nodes, links).collect()}
+
+    assert components([(1, 2), (3, 1), (5, 9), (9, 9)]) == {1: 1, 2: 1, 3: 1, 5: 5, 9: 5}
+    assert len(rounds) == 1
+    assert components([(i, i + 1) for i in range(20)] + [(40, 30), (40, 31)]) == {**dict.fromkeys(range(21), 0), 30: 30, 31: 30, 40: 30}
