@@ -29,6 +29,8 @@ UNDETERMINED = "und"
 PER_LANGUAGE = 200
 _BITS = 12
 _WIDTHS = (1, 2, 3, 4)
+# grams whose weights are looked up at a time; each takes a number per machine
+_PIECE = 1 << 17
 
 # language codes by family; a language that is not listed is a family of its own
 FAMILIES = {
@@ -106,11 +108,20 @@ def _has_letter(text: bytes) -> bool:
     return any(c.isalpha() for c in text.decode("utf-8", "replace"))
 
 
+def _weight_sums(table: np.ndarray, buckets: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Sum of the table rows of ``buckets[start:stop]`` for each ascending, disjoint pair, in bounded memory."""
+    sums = np.zeros((len(starts), table.shape[1]))
+    for begin in range(0, len(buckets), _PIECE):
+        piece = table[buckets[begin:begin + _PIECE]]
+        sums += run_sums(piece, np.clip(starts - begin, 0, len(piece)), np.clip(stops - begin, 0, len(piece)))
+    return sums
+
+
 def predict_languages(model: LanguageModel, column: pa.Array) -> tuple[list[str], np.ndarray]:
     """The language and score, 0 to 1, of each text."""
     predicted: list[str] = []
     scores: list[np.ndarray] = []
-    for _, data, offsets in text_chunks(column):
+    for _, data, offsets in text_chunks(column, _PIECE):
         count = len(offsets) - 1
         ascii_letter = run_sums((_LETTERS[data] != 32) & (data < 128), offsets[:-1], offsets[1:]) > 0
         known = np.array([found or _has_letter(data[offsets[i]:offsets[i + 1]].tobytes())
@@ -121,7 +132,7 @@ def predict_languages(model: LanguageModel, column: pa.Array) -> tuple[list[str]
         if model.table.shape[2]:
             for width, buckets in gram_buckets(_LETTERS[data], _WIDTHS, _BITS):
                 stops = np.maximum(offsets[1:] - width + 1, offsets[:-1])
-                sums = run_sums(model.table[width - 1][buckets], offsets[:-1], stops)
+                sums = _weight_sums(model.table[width - 1], buckets, offsets[:-1], stops)
                 margin += sums / np.maximum(stops - offsets[:-1], 1)[:, None]
         sure = 1 / (1 + np.exp(-3 * np.clip(margin, -10, 10)))
         split = len(model.families) if len(model.families) > 1 else 0

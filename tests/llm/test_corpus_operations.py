@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from math import log10
@@ -319,6 +320,18 @@ def test_languages_are_told_apart(spark, empty):
     assert language_id.keep_known_languages(empty).count() == 0
 
 
+def test_language_scores_need_little_memory():
+    model = language_id.train_language_model(["the cat and the dog", "der Hund und die Katze", "le chat et le chien"] * 4, ["en", "de", "fr"] * 4)
+    short, long = "the cat sat on the mat and looked at the dog ", "der Hund sah die Katze und lief weiter "
+    column = pa.array([short * 20] * 4000 + [long * 60_000])
+    tracemalloc.start()
+    languages, scores = language_id.predict_languages(model, column)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert languages == ["en"] * 4000 + ["de"] and scores.min() > 0
+    assert peak < 60_000_000
+
+
 def test_byte_pairs_match_the_public_encoder(documents, texts):
     ranks = bpe.parse_ranks(bpe.load_ranks())
     encoder = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
