@@ -32,8 +32,9 @@ def churn_table(staged: DataFrame, cutoffs: Sequence[date], today: date, days: i
     An order counts at a cutoff as its newest row loaded before that day describes it, so
     nothing that landed later reaches a feature.  The label looks at the newest row of all,
     and is NULL while its ``days`` are not over by ``today``.  All cutoffs come from one
-    pass: the newest row is kept per order and loading period, and the periods of an order
-    are then compared with each other.
+    pass: the newest row is kept per order and loading period, and holds for the cutoffs up to
+    the order's next period.  Orders of a customer that agree in day, kind and cutoffs are added
+    up before the customer's rows meet, and only there is a row repeated for each of its cutoffs.
     """
     n = len(cutoffs)
     period = F.lit(n)  # loaded on or after the last cutoff
@@ -43,31 +44,45 @@ def churn_table(staged: DataFrame, cutoffs: Sequence[date], today: date, days: i
     versions = (staged.groupBy("pedido_id", period.alias("period")).agg(newest)
                 .groupBy("pedido_id").agg(F.collect_list(F.struct("period", "row")).alias("versions")))
 
-    def known(last: int):
+    def known(last):
         return F.array_max(F.transform(F.filter("versions", lambda v: v["period"] <= last), lambda v: v["row"]))
 
-    final = known(n)
-    states = F.array(*[F.struct(date_lit(cutoff).alias("corte"), known(i).alias("row"), F.lit(False).alias("later"))
-                       for i, cutoff in enumerate(cutoffs)],
-                     *[F.struct(date_lit(cutoff).alias("corte"), final.alias("row"), F.lit(True).alias("later"))
-                       for cutoff in cutoffs])
-    rows = versions.select(F.explode(states).alias("s")).select("s.corte", "s.later", "s.row.*")
-    day = F.col("data_pedido")
-    age = F.datediff("corte", day)
-    # before the cutoff what was known then, from it on what is known now
-    rows = rows.where(F.col("cliente_id").isNotNull() & F.when(F.col("later"), (age <= 0) & (age > -days)).otherwise(age > 0))
-    bought, recent = F.col("status").isin(GROSS_STATUSES), age <= days
-    before = ~F.col("later")
-    amount = F.coalesce("valor_total", F.lit(0).cast(schemas.MONEY))
-    found = rows.groupBy("corte", md5_key("cliente_id").alias("cliente_sk")).agg(
-        F.count_if(before & bought).alias("compras"),
-        F.min(F.when(before & bought, age)).alias("dias_sem_compra"),
-        F.count_if(before & bought & recent).alias("compras_90d"),
-        F.coalesce(F.sum(F.when(before & bought & recent, amount)), F.lit(0)).cast(TOTAL).alias("receita_90d"),
-        F.count_if(before & recent & F.col("status").isin(LOST_STATUSES)).alias("perdas_90d"),
-        F.count_if(~before & bought).alias("_next"))
+    def state(first, last, later: bool):
+        row = known(n if later else first)
+        return F.struct(first.alias("first"), last.alias("last"), F.lit(later).alias("later"),
+                        *[row[c].alias(c) for c in ("cliente_id", "data_pedido", "status", "valor_total")])
+
+    def next_period(v):
+        return F.coalesce(F.array_min(F.filter(F.col("versions")["period"], lambda p: p > v["period"])), F.lit(n))
+
+    # before a cutoff what was known then, from it on what is known now
+    states = F.concat(F.transform(F.filter("versions", lambda v: v["period"] < n), lambda v: state(v["period"], next_period(v) - 1, False)),
+                      F.array(state(F.lit(0), F.lit(n - 1), True)))
+    bought = F.col("status").isin(GROSS_STATUSES)
+    orders = (versions.select(F.inline(states))
+              .where(F.col("cliente_id").isNotNull() & (bought | (~F.col("later") & F.col("status").isin(LOST_STATUSES))))
+              .groupBy("cliente_id", "data_pedido", "first", "last", "later", bought.alias("bought"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("valor_total", F.lit(0).cast(schemas.MONEY))).alias("amount")))
+    days_of_cutoffs = F.slice(F.array(*[date_lit(cutoff) for cutoff in cutoffs]), F.col("first") + 1, F.col("last") - F.col("first") + 1)
+    rows = orders.repartition("cliente_id").select("*", F.explode(days_of_cutoffs).alias("corte"))
+    age = F.datediff("corte", "data_pedido")
+    rows = rows.where(F.when(F.col("later"), (age <= 0) & (age > -days)).otherwise(age > 0))
+    before, recent = ~F.col("later"), age <= days
+
+    def total(condition, value: str):
+        return F.coalesce(F.sum(F.when(condition, F.col(value))), F.lit(0))
+
+    found = rows.groupBy("corte", "cliente_id").agg(
+        total(before & F.col("bought"), "n").alias("compras"),
+        F.min(F.when(before & F.col("bought"), age)).alias("dias_sem_compra"),
+        total(before & F.col("bought") & recent, "n").alias("compras_90d"),
+        total(before & F.col("bought") & recent, "amount").cast(TOTAL).alias("receita_90d"),
+        total(before & ~F.col("bought") & recent, "n").alias("perdas_90d"),
+        total(~before, "n").alias("_next"))
     over = F.date_add("corte", days) <= date_lit(today)
-    return found.where("compras > 0").withColumn("churn", F.when(over, F.col("_next") == 0)).drop("_next")
+    return found.where("compras > 0").select(
+        "corte", md5_key("cliente_id").alias("cliente_sk"), "compras", "dias_sem_compra", "compras_90d", "receita_90d", "perdas_90d",
+        F.when(over, F.col("_next") == 0).alias("churn"))
 
 
 def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,14 @@ def test_churn_features_equal_one_silver_build_per_cutoff(spark, data_root, fold
     assert {tuple(r) for r in rows} == expected and len(rows) == len(expected) > 0
 
 
+def test_churn_rows_are_repeated_per_cutoff_only_after_the_last_shuffle(spark, data_root, capsys):
+    orders = o.raw_orders(spark, f"{data_root}/sf0.001")
+    forecasts.churn_table(stage_orders(orders, DATA_NOW), forecasts.CHURN_CUTOFFS, DATA_NOW.date()).explain()
+    plan = capsys.readouterr().out.splitlines()
+    repeated = next(i for i, line in enumerate(plan) if "Generate explode" in line)
+    assert not any("Exchange" in line for line in plan[:repeated])
+
+
 def test_stock_lasts_as_long_as_last_weeks_sales_allow(spark):
     counted = DATA_NOW - timedelta(days=2)
     products = spark.createDataFrame(  # two products share a SKU; one has no count, one no SKU
