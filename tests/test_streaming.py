@@ -77,6 +77,28 @@ def test_group_members_share_the_log_in_small_batches(spark):
     assert sorted(r._offset for r in landing.read_group(spark, paths.landing).collect()) == list(range(3500))
 
 
+def test_one_stream_quarantines_the_messages_of_all_members(spark):
+    work = new_work_dir(spark, "quarantine-test")
+    # made-up messages, none with a valid event
+    records = spark.range(2500, numPartitions=1).select(
+        F.format_string("pedidos/partition_0/%012d.json", "id").alias("path"),
+        F.format_string('{"value":{"event_id":"e%d"},"offset":%d}', "id", "id").alias("body"),
+        F.lit(DATA_NOW).alias("_file_modified_at"))
+    paths = landing.LandingPaths(f"{work}/log", f"{work}/landed", f"{work}/checkpoints/landed")
+
+    def land():
+        queries = landing.start_landing(spark, paths, validate=True, quarantine=f"{work}/rejected",
+                                        quarantine_checkpoint=f"{work}/checkpoints/rejected")
+        landing.run_to_end(queries)
+        assert len(queries) == landing.GROUP_MEMBERS + 1
+        return Counter(r.offset for r in spark.read.parquet(f"{work}/rejected").select("offset").collect())
+
+    landing.write_log_segments(records.where("id < 1500"), paths.log)
+    assert land() == Counter(range(1500))
+    landing.write_log_segments(records.where("id >= 1500"), paths.log)
+    assert land() == Counter(range(2500))
+
+
 def test_copies_are_streamed_in_batches_by_size(spark):
     work = new_work_dir(spark, "copies")
     landing.write_log(_log(spark, 12000), f"{work}/log")
